@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from twinrows.functions.text import identifier
 from twinrows.operators.exact import SIDE, SOURCE, TARGET, ExactComparison
 from twinrows.operators.similarity import IDENT, SET_ID, SIDE_NO, TokenIndex, as_fraction, token_sets
-from twinrows.session import materialize
 
 SIMILAR = "__twr_similar"
 
@@ -31,13 +30,14 @@ class SimilarityClassification:
 
     def __init__(self, comparison: ExactComparison, threshold=Fraction(1, 2)):
         self.columns = list(comparison.identity.columns)
+        self.within = list(comparison.identity.within)
         self.threshold = as_fraction(threshold)
         unmatched = comparison.unmatched()
         self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns))
-        src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns)
-        tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns)
-        self.index = TokenIndex.build(src_sets, tgt_sets)
-        self.pairs = materialize(self.index.verified_pairs(self.threshold))
+        src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
+        tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
+        self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
+        self.pairs = self.index.verified_pairs(self.threshold).persist()
         partnered = (
             self.pairs.select(F.col("sid_l").alias(SET_ID))
             .unionByName(self.pairs.select(F.col("sid_r").alias(SET_ID)))
@@ -46,18 +46,22 @@ class SimilarityClassification:
         )
         verdict = self.index.sets.join(partnered, SET_ID, "left").select(
             F.when(F.col(SIDE_NO) == 0, F.lit(SOURCE)).otherwise(F.lit(TARGET)).alias(SIDE),
+            *[F.col(_q(w)) for w in self.within],
             IDENT,
             F.coalesce(F.col(SIMILAR), F.lit(False)).alias(SIMILAR),
         )
-        self.classified = materialize(self.unmatched.join(verdict, [SIDE, IDENT], "inner"))
+        self.classified = self.unmatched.join(verdict, [SIDE, *self.within, IDENT], "inner").persist()
 
     def _cols(self):
         return [F.col(_q(c)) for c in self.columns]
 
     def similar_pairs(self) -> DataFrame:
-        """(source_identifier, target_identifier, score) of every similar pair."""
+        """(within..., source_identifier, target_identifier, score) of every similar pair."""
         named = self.index.named(self.pairs, "source_identifier", "target_identifier")
-        return named.select("source_identifier", "target_identifier", "score")
+        if self.within:
+            groups = self.index.sets.select(F.col(SET_ID).alias("sid_l"), *[F.col(_q(w)) for w in self.within])
+            named = named.join(groups, "sid_l")
+        return named.select(*[F.col(_q(w)) for w in self.within], "source_identifier", "target_identifier", "score")
 
     def only_in(self, side: str) -> DataFrame:
         """Unmatched rows of ``side``, every copy, with no similar row opposite."""

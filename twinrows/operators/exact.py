@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinrows.functions.text import row_text
@@ -47,6 +47,7 @@ class RowIdentity:
 
     columns: tuple[str, ...]
     equality: str = "text"
+    within: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.equality not in ("text", "typed"):
@@ -55,17 +56,18 @@ class RowIdentity:
             raise ValueError("column names starting with '__twr_' are reserved")
 
     @staticmethod
-    def of(df: DataFrame, equality: str = "text") -> "RowIdentity":
-        return RowIdentity(tuple(df.columns), equality)
+    def of(df: DataFrame, equality: str = "text", within: Sequence[str] = ()) -> "RowIdentity":
+        return RowIdentity(tuple(df.columns), equality, tuple(within))
 
     def key_names(self) -> list[str]:
         if self.equality == "text":
-            return [_KEY + "0"]
+            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY + "0"]
         return [f"{_KEY}{i}" for i in range(len(self.columns))]
 
     def key_columns(self, df: DataFrame) -> list[Column]:
         if self.equality == "text":
-            return [row_text(df, self.columns).alias(_KEY + "0")]
+            groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
+            return groups + [row_text(df, self.columns).alias(_KEY + "0")]
         return [F.col(_q(c)).alias(f"{_KEY}{i}") for i, c in enumerate(self.columns)]
 
     def with_key(self, df: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> Da
     tagged = tag_sides(identity, source, target)
     counts = key_counts(identity, tagged)
     keys = identity.key_names()
-    # The key is never NULL in text mode; typed keys need NULL-safe equality.
-    if identity.equality == "text":
+    # Row texts are never NULL; typed keys and group columns need NULL-safe equality.
+    if identity.equality == "text" and not identity.within:
         return tagged.join(counts, keys, "inner")
     right = counts.select(*[F.col(k).alias(k + "_r") for k in keys], N_SOURCE, N_TARGET)
     cond = None
@@ -110,8 +112,8 @@ def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> Da
 class ExactComparison:
     """The exact-match results of one source/target pair, sharing one plan."""
 
-    def __init__(self, source: DataFrame, target: DataFrame, equality: str = "text"):
-        self.identity = RowIdentity.of(source, equality)
+    def __init__(self, source: DataFrame, target: DataFrame, equality: str = "text", within: Sequence[str] = ()):
+        self.identity = RowIdentity.of(source, equality, within)
         self.source = source
         self.target = target
         self.flagged = flag_rows(self.identity, source, target)
@@ -132,13 +134,19 @@ class ExactComparison:
         return self._rows((F.col(SIDE) == SOURCE) & (F.col(N_TARGET) > 0))
 
     def matched_sample(self, n: int = 1000) -> DataFrame:
-        """At most ``n`` matched source rows, the first ones in column order.
+        """At most ``n`` matched source rows (per group of ``within``), first in column order.
 
-        Planned as a top-k: each task keeps its best ``n`` rows, so only
-        ``n x tasks`` rows reach the final merge.
+        Without groups this is planned as a top-k: each task keeps its best ``n``
+        rows, so only ``n x tasks`` rows reach the final merge. With groups, rows
+        are first ranked inside (group, salt) buckets, so a group holding a large
+        share of all rows is spread over many tasks, and only the best ``n`` of each
+        bucket take part in the final per-group ranking.
         """
         cols = [F.col(_q(c)).asc_nulls_first() for c in self.identity.columns]
-        return self.matched_rows().orderBy(*cols).limit(n)
+        matched = self.matched_rows()
+        if not self.identity.within:
+            return matched.orderBy(*cols).limit(n)
+        return top_per_group(matched, list(self.identity.within), cols, n)
 
     def duplicates_in_source(self) -> DataFrame:
         """Every copy of each source row that occurs at least twice in the source."""
@@ -154,6 +162,17 @@ class ExactComparison:
         return self.flagged.where(cond).select(SIDE, *[F.col(_q(c)) for c in self.identity.columns])
 
 
+def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int, salts: int = 64) -> DataFrame:
+    """The first ``n`` rows of every group by ``order``, in two skew-safe steps."""
+    gcols = [F.col(_q(g)) for g in groups]
+    salt = F.pmod(F.xxhash64(*[F.col(_q(c)) for c in df.columns]), F.lit(salts))
+    second = Window.partitionBy(*gcols).orderBy(*order)
+    kept = df.withColumn("__twr_salt", salt).withColumn("__twr_r", F.row_number().over(
+        Window.partitionBy(*gcols, F.col("__twr_salt")).orderBy(*order))).where(F.col("__twr_r") <= n)
+    ranked = kept.withColumn("__twr_r", F.row_number().over(second)).where(F.col("__twr_r") <= n)
+    return ranked.drop("__twr_salt", "__twr_r")
+
+
 def distinct_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per distinct row text of either side: (row_text, n_source, n_target)."""
     identity = RowIdentity.of(source, "text")

@@ -31,21 +31,23 @@ def with_rank(
     df: DataFrame,
     order: Sequence[Column],
     rank_name: str = "ordinal",
-    group: str | None = None,
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` plus a 1-based dense rank by ``order``, restarting per ``group`` value.
 
-    ``group`` must be a low-cardinality column (such as a side tag); it becomes
-    the leading sort key.
+    ``group`` columns become the leading sort keys. The per-partition size table
+    has one row per partition and group present in it, which bounds it by
+    partitions plus groups, since a range partition holds a contiguous run of groups.
     """
-    keys = ([F.col(group).asc()] if group else []) + list(order)
+    group = list(group)
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ordered = materialize(df.orderBy(*keys))
     positioned = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
-    part_keys = [_PID] + ([group] if group else [])
+    part_keys = [_PID] + group
     sizes = positioned.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("__twr_n"))
-    running = Window.partitionBy(*([group] if group else [])).orderBy(_PID).rowsBetween(
+    running = Window.partitionBy(*group).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sizes.select(*part_keys, F.coalesce(F.sum("__twr_n").over(running), F.lit(0)).alias("__twr_off"))
@@ -53,10 +55,12 @@ def with_rank(
     # group inside a partition sits after the rows of earlier groups there.
     if group:
         first = positioned.groupBy(*part_keys).agg(F.min(_POS).alias("__twr_first"))
-        offsets = offsets.join(F.broadcast(first), part_keys)
+        offsets = offsets.join(first, part_keys)
     else:
         offsets = offsets.withColumn("__twr_first", F.lit(0).cast("long"))
-    ranked = positioned.join(F.broadcast(offsets), part_keys)
+    # Without groups the offsets table has one row per partition, a proven bound,
+    # so it is broadcast; with groups its size is left to adaptive planning.
+    ranked = positioned.join(offsets if group else F.broadcast(offsets), part_keys)
     return ranked.withColumn(
         rank_name, (F.col("__twr_off") + F.col(_POS) - F.col("__twr_first") + 1).cast("long")
     ).drop(_PID, _POS, "__twr_off", "__twr_first")

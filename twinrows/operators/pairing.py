@@ -40,35 +40,51 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def rank_residual(residual: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(side, ordinal, columns...) with ranks 1..n per side."""
+def rank_residual(residual: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """(side, ordinal, columns...) with ranks 1..n per side (and per ``within`` group)."""
     order = [F.col(_q(c)).asc_nulls_first() for c in columns]
-    ranked = with_rank(residual, order, ORDINAL, group=SIDE)
+    groups = [f"__twr_g{i}" for i in range(len(within))]
+    keyed = residual.select(*[F.col(_q(w)).alias(g) for w, g in zip(within, groups)], "*")
+    ranked = with_rank(keyed, order, ORDINAL, group=[*groups, SIDE])
     return ranked.select(SIDE, ORDINAL, *[F.col(_q(c)) for c in columns])
 
 
-def residual_sizes(ranked: DataFrame) -> DataFrame:
-    """One row: n_source, n_target and whether they are equal."""
-    sizes = ranked.agg(
+def residual_sizes(ranked: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row (per ``within`` group): n_source, n_target and whether they are equal."""
+    groups = [F.col(_q(w)) for w in within]
+    aggs = [
         F.count_if(F.col(SIDE) == SOURCE).alias("n_source"),
         F.count_if(F.col(SIDE) == TARGET).alias("n_target"),
-    )
+    ]
+    sizes = ranked.groupBy(*groups).agg(*aggs) if within else ranked.agg(*aggs)
     return sizes.withColumn("balanced", F.col("n_source") == F.col("n_target"))
 
 
-def require_balanced(ranked: DataFrame, where: str = "") -> None:
-    """Fail, stating both counts, when the residuals differ in size."""
-    row = residual_sizes(ranked).first()
+def require_balanced(ranked: DataFrame, where: str = "", within: Sequence[str] = ()) -> None:
+    """Fail, stating both counts, when the residuals differ in size.
+
+    With groups, the first unbalanced group is named; only that one row reaches
+    the driver.
+    """
+    sizes = residual_sizes(ranked, within)
+    if within:
+        bad = sizes.where(~F.col("balanced")).first()
+        if bad is not None:
+            label = ", ".join(f"{w}={bad[w]}" for w in within)
+            raise ResidualSizeMismatch(bad["n_source"], bad["n_target"], (where + " " + label).strip())
+        return
+    row = sizes.first()
     if not row["balanced"]:
         raise ResidualSizeMismatch(row["n_source"], row["n_target"], where)
 
 
-def positional_pairs(ranked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(ordinal, s, t): the rank-n rows of both sides as structs ``s`` and ``t``."""
+def positional_pairs(ranked: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """(within..., ordinal, s, t): the rank-n rows of both sides as structs ``s`` and ``t``."""
     row = F.struct(*[F.col(_q(c)) for c in columns])
-    src = ranked.where(F.col(SIDE) == SOURCE).select(ORDINAL, row.alias("s"))
-    tgt = ranked.where(F.col(SIDE) == TARGET).select(ORDINAL, row.alias("t"))
-    return src.join(tgt, ORDINAL)
+    groups = [F.col(_q(w)) for w in within]
+    src = ranked.where(F.col(SIDE) == SOURCE).select(*groups, ORDINAL, row.alias("s"))
+    tgt = ranked.where(F.col(SIDE) == TARGET).select(*groups, ORDINAL, row.alias("t"))
+    return src.join(tgt, [*within, ORDINAL])
 
 
 def _fields(pairs: DataFrame) -> list[T.StructField]:

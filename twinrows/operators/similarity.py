@@ -53,10 +53,18 @@ def as_fraction(threshold) -> Fraction:
     return t
 
 
-def token_sets(rows: DataFrame, columns=None) -> DataFrame:
-    """Distinct identifiers of ``rows`` with their token sets: (identifier, tokens, n)."""
-    ident = rows.select(identifier(rows, columns).alias(IDENT)).distinct()
-    return ident.select(IDENT, tokens(F.col(IDENT)).alias(TOKENS)).withColumn(SIZE, F.size(TOKENS))
+def token_sets(rows: DataFrame, columns=None, within=()) -> DataFrame:
+    """Distinct identifiers of ``rows`` with their token sets: (within..., identifier, tokens, n).
+
+    ``within`` names group columns; sets of different groups are never compared.
+    """
+    groups = [F.col(_q(w)) for w in within]
+    ident = rows.select(*groups, identifier(rows, columns).alias(IDENT)).distinct()
+    return ident.select(*groups, IDENT, tokens(F.col(IDENT)).alias(TOKENS)).withColumn(SIZE, F.size(TOKENS))
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def prefix_length(n: Column, t: Fraction) -> Column:
@@ -94,14 +102,16 @@ class TokenIndex:
     sets: DataFrame
     ranked: DataFrame
     two_sided: bool
+    within: tuple[str, ...] = ()
 
     @staticmethod
-    def build(left_sets: DataFrame, right_sets: DataFrame | None = None) -> "TokenIndex":
-        sides = left_sets.select(F.lit(0).alias(SIDE_NO), IDENT, TOKENS, SIZE)
+    def build(left_sets: DataFrame, right_sets: DataFrame | None = None, within=()) -> "TokenIndex":
+        groups = [F.col(_q(w)) for w in within]
+        sides = left_sets.select(F.lit(0).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE)
         if right_sets is not None:
-            sides = sides.unionByName(right_sets.select(F.lit(1).alias(SIDE_NO), IDENT, TOKENS, SIZE))
+            sides = sides.unionByName(right_sets.select(F.lit(1).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE))
         sets = materialize(sides.withColumn(SET_ID, F.monotonically_increasing_id()))
-        exploded = sets.select(SIDE_NO, SET_ID, SIZE, F.explode(TOKENS).alias("token"))
+        exploded = sets.select(SIDE_NO, SET_ID, *groups, SIZE, F.explode(TOKENS).alias("token"))
         freq = exploded.groupBy("token").agg(
             F.count(F.lit(1)).alias("cnt"),
             F.count_if(F.col(SIDE_NO) == 0).alias("c0"),
@@ -109,7 +119,7 @@ class TokenIndex:
         )
         order = Window.partitionBy(SIDE_NO, SET_ID).orderBy("cnt", "token")
         ranked = exploded.join(freq, "token").withColumn("rn", F.row_number().over(order))
-        return TokenIndex(sets, materialize(ranked), right_sets is not None)
+        return TokenIndex(sets, ranked.persist(), right_sets is not None, tuple(within))
 
     def _prefixes(self, side_no: int, t: Fraction, sids: DataFrame | None) -> DataFrame:
         rows = self.ranked.where((F.col(SIDE_NO) == side_no) & (F.col("rn") <= prefix_length(F.col(SIZE), t)))
@@ -129,8 +139,11 @@ class TokenIndex:
         tiles = F.greatest(F.lit(1), F.ceil(pairs_est / F.lit(PAIRS_PER_TASK)))
         a = F.ceil(F.sqrt(tiles)).cast("int")
         b = F.ceil(tiles / a).cast("int")
+        wl = [F.col(_q(w)).alias(f"__twr_wl{i}") for i, w in enumerate(self.within)]
+        wr = [F.col(_q(w)).alias(f"__twr_wr{i}") for i, w in enumerate(self.within)]
         left = left.select(
             "token",
+            *wl,
             F.col(SET_ID).alias("sid_l"),
             F.col(SIZE).alias("n_l"),
             F.pmod(F.col(SET_ID), a).cast("int").alias("ti"),
@@ -138,12 +151,15 @@ class TokenIndex:
         )
         right = right.select(
             "token",
+            *wr,
             F.col(SET_ID).alias("sid_r"),
             F.col(SIZE).alias("n_r"),
             F.explode(F.sequence(F.lit(0), a - 1)).alias("ti"),
             F.pmod(F.col(SET_ID), b).cast("int").alias("tj"),
         )
         cond = (left.token == right.token) & (left.ti == right.ti) & (left.tj == right.tj)
+        for i in range(len(self.within)):
+            cond = cond & left[f"__twr_wl{i}"].eqNullSafe(right[f"__twr_wr{i}"])
         if t > 0:
             lo, hi = F.least(left.n_l, right.n_r), F.greatest(left.n_l, right.n_r)
             cond = cond & (lo * t.denominator >= hi * t.numerator)

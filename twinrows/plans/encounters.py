@@ -332,3 +332,47 @@ def one_to_one_matching(spark: SparkSession, folder: str) -> DataFrame:
     from twinrows.operators.matching import greedy_matching
 
     return greedy_matching(residual_edges(spark, folder))
+
+
+# Whole reconciliation -----------------------------------------------------------------
+
+
+def run_reconciliation(spark: SparkSession, folder: str, out: str | None = None, **options) -> DataFrame:
+    """Reconcile the two extracts, write the six sections under ``out`` and return the manifest.
+
+    Without ``out`` the report goes to a new folder under the session's checkpoint
+    folder, which on a cluster is shared storage.
+    """
+    from twinrows.plans.report import Reconciliation
+    from twinrows.session import scratch_path
+
+    source, target = encounter_pair(spark, folder)
+    job = Reconciliation(source, target, **options)
+    return job.write(out or scratch_path(spark, "reconcile-report"))
+
+
+def reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The six-section report with text row equality; returns each section's row count."""
+    return run_reconciliation(spark, folder)
+
+
+def reconcile_typed_equality(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with typed row equality: every column equal, NULL equal to NULL."""
+    return run_reconciliation(spark, folder, equality="typed")
+
+
+def reconcile_bag_residual(spark: SparkSession, folder: str) -> DataFrame:
+    """The report pairing every copy of the edited rows; fails when the copies differ in number."""
+    return run_reconciliation(spark, folder, residual="bag", check_names=False)
+
+
+def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
+    """The report formed separately within each facility; per facility and section, the row count."""
+    from twinrows.plans.report import Reconciliation, group_manifest
+    from twinrows.session import scratch_path
+
+    source, target = encounter_pair(spark, folder)
+    out = scratch_path(spark, "reconcile-by-facility")
+    job = Reconciliation(source, target, within=["facility_code"])
+    job.write(out)
+    return group_manifest(spark, out, ["facility_code"])
