@@ -375,4 +375,4 @@ def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "reconcile-by-facility")
     job = Reconciliation(source, target, within=["facility_code"])
     job.write(out)
-    return group_manifest(spark, out, ["facility_code"])
+    return group_manifest(spark, out, ["facility_code"], job.written_schemas)

@@ -111,8 +111,11 @@ class Reconciliation:
         """
         self.check_balanced()
         spark = self.source.sparkSession
+        sections = self.sections()
+        schemas = {}
         for name, _ in SECTIONS:
-            section = self.sections()[name]
+            section = sections[name]
+            schemas[name] = section.schema
             writer = section.write.mode("overwrite")
             if self.within:
                 writer = writer.partitionBy(*self.within)
@@ -120,16 +123,19 @@ class Reconciliation:
                 writer.option("header", True).option("escape", '"').csv(f"{path}/{name}")
             else:
                 writer.format(fmt).save(f"{path}/{name}")
-        manifest = written_manifest(spark, path, fmt)
+        manifest = written_manifest(spark, path, fmt, schemas)
         manifest.write.mode("overwrite").format("parquet").save(f"{path}/manifest")
+        self.written_schemas = schemas
         return spark.read.parquet(f"{path}/manifest")
 
 
-def written_manifest(spark, path: str, fmt: str = "parquet") -> DataFrame:
+def written_manifest(spark, path: str, fmt: str = "parquet", schemas: dict | None = None) -> DataFrame:
     """(section, position, n_rows, note) counted from the written section folders."""
     parts = []
     for name, position in SECTIONS:
         reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        if schemas:
+            reader = reader.schema(schemas[name])
         df = reader.format(fmt).load(f"{path}/{name}")
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("section"), F.lit(position).alias("position"), "n_rows"
@@ -145,14 +151,15 @@ def written_manifest(spark, path: str, fmt: str = "parquet") -> DataFrame:
     )
 
 
-def group_manifest(spark, path: str, within: Sequence[str]) -> DataFrame:
+def group_manifest(spark, path: str, within: Sequence[str], schemas: dict | None = None) -> DataFrame:
     """(group..., section, n_rows) for a report written with group columns.
 
     Every group found in any section gets all six sections, zero when empty.
     """
     parts = []
     for name, _ in SECTIONS:
-        df = spark.read.parquet(f"{path}/{name}")
+        reader = spark.read.schema(schemas[name]) if schemas else spark.read
+        df = reader.parquet(f"{path}/{name}")
         parts.append(df.groupBy(*within).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("section", F.lit(name)))
     counts = parts[0]
     for more in parts[1:]:
