@@ -33,7 +33,7 @@ class SimilarityClassification:
         self.within = list(comparison.identity.within)
         self.threshold = as_fraction(threshold)
         unmatched = comparison.unmatched()
-        self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns))
+        self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns)).persist()
         src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
         tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
         self.index = TokenIndex.build(src_sets, tgt_sets, self.within)

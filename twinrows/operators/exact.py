@@ -4,7 +4,10 @@ Rows are equal under one of two rules:
 
 * ``"text"``: their row texts are equal (non-NULL values joined by ``,``). This is
   the classic rule of keyless comparison jobs; a NULL in another position or a
-  comma inside a value can make different rows equal.
+  comma inside a value can make different rows equal. Row texts are compared
+  through a 192-bit digest (MD5 and xxHash64 of the UTF-8 text), so shuffles
+  and joins move 24 bytes per row instead of the whole text; two different texts
+  would have to collide in both hashes at once to be taken as equal.
 * ``"typed"``: every column is equal, NULL equal to NULL, lists element by element.
 
 The plan is the same for both. Both sides are unioned with a side tag and grouped
@@ -61,13 +64,13 @@ class RowIdentity:
 
     def key_names(self) -> list[str]:
         if self.equality == "text":
-            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY + "0"]
+            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY + "0", _KEY + "1"]
         return [f"{_KEY}{i}" for i in range(len(self.columns))]
 
     def key_columns(self, df: DataFrame) -> list[Column]:
         if self.equality == "text":
             groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
-            return groups + [row_text(df, self.columns).alias(_KEY + "0")]
+            return groups + text_digest(row_text(df, self.columns))
         return [F.col(_q(c)).alias(f"{_KEY}{i}") for i, c in enumerate(self.columns)]
 
     def with_key(self, df: DataFrame) -> DataFrame:
@@ -77,6 +80,11 @@ class RowIdentity:
         return df.select(*[F.col(_q(c)) for c in self.columns])
 
 
+def text_digest(text: Column) -> list[Column]:
+    """Two key columns standing for a row text: its MD5 (16 bytes) and xxHash64."""
+    return [F.unhex(F.md5(F.encode(text, "UTF-8"))).alias(_KEY + "0"), F.xxhash64(text).alias(_KEY + "1")]
+
+
 def tag_sides(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
     """Both sides with their row key and a ``side`` column, as one DataFrame."""
     return identity.with_key(source).withColumn(SIDE, F.lit(SOURCE)).unionByName(
@@ -96,17 +104,21 @@ def key_counts(identity: RowIdentity, tagged: DataFrame) -> DataFrame:
 def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
     """Every row of both sides with ``side``, its key and the key's copy counts."""
     tagged = tag_sides(identity, source, target)
-    counts = key_counts(identity, tagged)
+    # The counts hold one row per distinct key, already hash-partitioned by it; a
+    # shuffled hash join reuses that partitioning, shuffles only the rows and builds
+    # one hash table per partition, where a broadcast would copy every key to
+    # every executor.
+    counts = key_counts(identity, tagged).hint("shuffle_hash")
     keys = identity.key_names()
     # Row texts are never NULL; typed keys and group columns need NULL-safe equality.
     if identity.equality == "text" and not identity.within:
-        return tagged.join(counts, keys, "inner")
+        return tagged.join(counts, keys, "inner").drop(*keys)
     right = counts.select(*[F.col(k).alias(k + "_r") for k in keys], N_SOURCE, N_TARGET)
     cond = None
     for k in keys:
         c = tagged[k].eqNullSafe(right[k + "_r"])
         cond = c if cond is None else cond & c
-    return tagged.join(right, cond, "inner").drop(*[k + "_r" for k in keys])
+    return tagged.join(right, cond, "inner").drop(*[k + "_r" for k in keys]).drop(*keys)
 
 
 class ExactComparison:
@@ -119,7 +131,7 @@ class ExactComparison:
         self.flagged = flag_rows(self.identity, source, target)
 
     def _rows(self, condition: Column) -> DataFrame:
-        return self.identity.drop_key(self.flagged.where(condition))
+        return self.flagged.where(condition).select(*[F.col(_q(c)) for c in self.identity.columns])
 
     def source_unmatched(self) -> DataFrame:
         """Source rows, every copy, with no equal target row."""
@@ -173,23 +185,28 @@ def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int,
     return ranked.drop("__twr_salt", "__twr_r")
 
 
+def _texts(source: DataFrame, target: DataFrame) -> DataFrame:
+    return source.select(row_text(source).alias(ROW_TEXT), F.lit(SOURCE).alias(SIDE)).unionByName(
+        target.select(row_text(target, source.columns).alias(ROW_TEXT), F.lit(TARGET).alias(SIDE))
+    )
+
+
 def distinct_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per distinct row text of either side: (row_text, n_source, n_target)."""
-    identity = RowIdentity.of(source, "text")
-    counts = key_counts(identity, tag_sides(identity, source, target))
-    return counts.select(F.col(identity.key_names()[0]).alias(ROW_TEXT), N_SOURCE, N_TARGET)
+    return _texts(source, target).groupBy(ROW_TEXT).agg(
+        F.count_if(F.col(SIDE) == SOURCE).alias(N_SOURCE),
+        F.count_if(F.col(SIDE) == TARGET).alias(N_TARGET),
+    )
 
 
 def duplicate_groups(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per side and row text held by at least two rows of that side: (side, row_text, n)."""
-    identity = RowIdentity.of(source, "text")
-    key = identity.key_names()[0]
-    tagged = tag_sides(identity, source, target).select(SIDE, key)
     return (
-        tagged.groupBy(SIDE, key)
+        _texts(source, target)
+        .groupBy(SIDE, ROW_TEXT)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
-        .select(SIDE, F.col(key).alias(ROW_TEXT), "n")
+        .select(SIDE, ROW_TEXT, "n")
     )
 
 

@@ -76,6 +76,8 @@ class Reconciliation:
         self.target = schema.align_types(source, target)
         self.within = list(within)
         self.exact = exact.ExactComparison(source, self.target, equality, self.within)
+        # Every section reads the flagged rows; keep them instead of recomputing.
+        self.exact.flagged = self.exact.flagged.persist()
         self.similarity = SimilarityClassification(self.exact, threshold)
         rows = self.similarity.residual_distinct() if residual == "distinct" else self.similarity.residual_bag()
         self.columns = list(source.columns)
