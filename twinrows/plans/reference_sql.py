@@ -161,6 +161,15 @@ THRESHOLD_SWEEP = BASE + (
     "FROM rows_b CROSS JOIN range(1, 11) r(k) GROUP BY k"
 )
 
+SELF_SIMILAR_PAIRS = (
+    f"WITH k AS (SELECT DISTINCT {IDENTIFIER} AS ident FROM source_records), "
+    "sets AS (SELECT ident, list_distinct(string_split(ident, '_')) AS tok FROM k), "
+    "p AS (SELECT a.ident AS identifier_a, b.ident AS identifier_b, len(list_intersect(a.tok, b.tok)) AS shared, "
+    "len(a.tok) + len(b.tok) - len(list_intersect(a.tok, b.tok)) AS uni "
+    "FROM sets a JOIN sets b ON a.ident < b.ident) "
+    "SELECT identifier_a, identifier_b, shared / uni AS score FROM p WHERE 2 * shared >= uni"
+)
+
 QUERIES: dict[str, str] = {
     "source_unmatched": SOURCE_UNMATCHED,
     "target_unmatched": TARGET_UNMATCHED,
@@ -185,4 +194,5 @@ QUERIES: dict[str, str] = {
     "residual_count_check": RESIDUAL_COUNT_CHECK,
     "best_match_scores": BEST_MATCH_SCORES,
     "threshold_sweep": THRESHOLD_SWEEP,
+    "self_similar_pairs": SELF_SIMILAR_PAIRS,
 }
