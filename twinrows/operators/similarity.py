@@ -190,7 +190,7 @@ class TokenIndex:
     def side_sids(self, side_no: int) -> DataFrame:
         return self.sets.where(F.col(SIDE_NO) == side_no).select(SET_ID)
 
-    def best_scores(self, side_no: int, stages) -> DataFrame:
+    def best_scores(self, side_no: int, stages, known: tuple | None = None) -> DataFrame:
         """Best score of every set of one side against the other side.
 
         ``stages`` is a descending list of thresholds. Each stage searches only the
@@ -198,12 +198,16 @@ class TokenIndex:
         partner reaching that stage's threshold, and then its best partner is among
         that stage's candidates. Sets unresolved after the last stage get score 0 if
         the last stage is 0, else they keep NULL, meaning below the last threshold.
+        ``known`` may hold (threshold, pairs) already computed for the first stage.
         Returns (sid, best_shared, best_union, best_score).
         """
         open_sids = self.side_sids(side_no)
         found = []
         for t in [as_fraction(s) for s in stages]:
-            if side_no == 0:
+            if known is not None and known[0] == t and not found:
+                pairs = known[1]
+                mine = pairs.select(F.col("sid_l" if side_no == 0 else "sid_r").alias(SET_ID), "shared", "union", "score")
+            elif side_no == 0:
                 pairs = self.verified_pairs(t, left_sids=open_sids)
                 mine = pairs.select(F.col("sid_l").alias(SET_ID), "shared", "union", "score")
             else:
