@@ -105,10 +105,11 @@ def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> Da
     """Every row of both sides with ``side``, its key and the key's copy counts."""
     tagged = tag_sides(identity, source, target)
     # The counts hold one row per distinct key, already hash-partitioned by it; a
-    # shuffled hash join reuses that partitioning, shuffles only the rows and builds
-    # one hash table per partition, where a broadcast would copy every key to
-    # every executor.
-    counts = key_counts(identity, tagged).hint("shuffle_hash")
+    # sort-merge join reuses that partitioning, shuffles only the rows, spills when
+    # a partition outgrows memory and lets adaptive execution split a hot key. A
+    # broadcast would copy every distinct key to every executor, and file-size
+    # estimates of the counts are far too small for text keys.
+    counts = key_counts(identity, tagged).hint("merge")
     keys = identity.key_names()
     # Row texts are never NULL; typed keys and group columns need NULL-safe equality.
     if identity.equality == "text" and not identity.within:

@@ -31,6 +31,18 @@ from twinrows.sources.tables import SOURCE_RECORDS, TARGET_RECORDS, read_table,
 
 ROW_TEXT = "row_text"
 BATCH = "batch_id"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Running counts keep one entry per distinct row text; RocksDB holds them on
+    local disk with checkpointed changes instead of in executor memory.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
 def stream_glob(folder: str, name: str) -> str:
@@ -137,6 +149,7 @@ def stream_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     stream = read_stream(spark, stream_glob(folder, SOURCE_RECORDS), source)
     counts = arrived_texts(stream).groupBy(ROW_TEXT).agg(F.count(F.lit(1)).alias("n"))
     out = scratch_path(spark, "stream-duplicate-groups")
+    use_disk_state(spark)
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
     return latest_counts(spark, f"{out}/updates", ROW_TEXT).where(F.col("n") >= 2).select(ROW_TEXT, "n")
@@ -156,6 +169,7 @@ def stream_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col(exact.SIDE) == exact.TARGET).alias("n_target"),
     )
     out = scratch_path(spark, "stream-distinct-rows")
+    use_disk_state(spark)
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
     return latest_counts(spark, f"{out}/updates", ROW_TEXT).select(ROW_TEXT, "n_source", "n_target")
