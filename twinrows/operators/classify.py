@@ -28,16 +28,20 @@ def _q(name: str) -> str:
 class SimilarityClassification:
     """Unmatched rows of both sides, each marked similar or only-in."""
 
-    def __init__(self, comparison: ExactComparison, threshold=Fraction(1, 2)):
+    def __init__(self, comparison: ExactComparison, threshold=Fraction(1, 2), cache: bool = True):
         self.columns = list(comparison.identity.columns)
         self.within = list(comparison.identity.within)
         self.threshold = as_fraction(threshold)
         unmatched = comparison.unmatched()
-        self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns)).persist()
+        self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns))
+        if cache:
+            self.unmatched = self.unmatched.persist()
         src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
         tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
         self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
-        self.pairs = self.index.verified_pairs(self.threshold).persist()
+        self.pairs = self.index.verified_pairs(self.threshold)
+        if cache:
+            self.pairs = self.pairs.persist()
         partnered = (
             self.pairs.select(F.col("sid_l").alias(SET_ID))
             .unionByName(self.pairs.select(F.col("sid_r").alias(SET_ID)))
@@ -50,7 +54,14 @@ class SimilarityClassification:
             IDENT,
             F.coalesce(F.col(SIMILAR), F.lit(False)).alias(SIMILAR),
         )
-        self.classified = self.unmatched.join(verdict, [SIDE, *self.within, IDENT], "inner").persist()
+        self.classified = self.unmatched.join(verdict, [SIDE, *self.within, IDENT], "inner")
+        if cache:
+            self.classified = self.classified.persist()
+
+    def release(self) -> None:
+        """Drop the cached intermediates once every result has been written."""
+        for df in (self.unmatched, self.pairs, self.classified, self.index.ranked):
+            df.unpersist()
 
     def _cols(self):
         return [F.col(_q(c)) for c in self.columns]

@@ -128,8 +128,14 @@ class Reconciliation:
         manifest = written_manifest(spark, path, fmt, schemas)
         manifest.write.mode("overwrite").format("parquet").save(f"{path}/manifest")
         self.written_schemas = schemas
+        self.release()
         return spark.read.parquet(f"{path}/manifest")
 
+    def release(self) -> None:
+        """Drop cached intermediates; the written sections stay."""
+        self.exact.flagged.unpersist()
+        self.similarity.release()
+
 
 def written_manifest(spark, path: str, fmt: str = "parquet", schemas: dict | None = None) -> DataFrame:
     """(section, position, n_rows, note) counted from the written section folders."""
