@@ -40,6 +40,9 @@ def test_row_counts_prune_every_column(spark, sf_small):
     assert "ReadSchema: struct<>" in plan
 
 
-def test_facility_rates_read_all_columns_only_for_row_equality(spark, sf_small):
-    plan = _plan(encounters.match_rate_by_facility(spark, sf_small))
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+def test_row_counts_are_combined_before_the_shuffle(spark, sf_small):
+    df = encounters.distinct_rows(spark, sf_small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # A partial aggregate below the exchange and a final one above it.
+    assert plan.count("HashAggregate") >= 2

@@ -90,13 +90,12 @@ class SimilarityClassification:
         """Similar unmatched rows of both sides, once each (NULL equals NULL), tagged by side."""
         return self.residual_bag().distinct()
 
-    def best_scores(self, stages=(Fraction(1, 2), Fraction(1, 4), Fraction(0))) -> DataFrame:
+    def best_scores(self, stages=(Fraction(1, 2), Fraction(1, 4), Fraction(1, 10), Fraction(0))) -> DataFrame:
         """Per side and distinct unmatched identifier: the best score against the other side.
 
         Returns (side, identifier, best_shared, best_union, best_score); with a final
-        stage of 0, identifiers sharing no token with the other side score 0.0. Below
-        a quarter almost every token enters the prefix, so a stage between 1/4 and 0
-        would cost as much as the last stage without saving it.
+        stage of 0, identifiers sharing no token with the other side score 0.0. Each
+        stage leaves fewer rows for the next, more expensive one.
         """
         parts = []
         for side_no, side in ((0, SOURCE), (1, TARGET)):

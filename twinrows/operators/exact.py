@@ -104,12 +104,12 @@ def key_counts(identity: RowIdentity, tagged: DataFrame) -> DataFrame:
 def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
     """Every row of both sides with ``side``, its key and the key's copy counts."""
     tagged = tag_sides(identity, source, target)
-    # The counts hold one row per distinct key, already hash-partitioned by it; a
-    # sort-merge join reuses that partitioning, shuffles only the rows, spills when
-    # a partition outgrows memory and lets adaptive execution split a hot key. A
-    # broadcast would copy every distinct key to every executor, and file-size
-    # estimates of the counts are far too small for text keys.
-    counts = key_counts(identity, tagged).hint("merge")
+    # The counts hold one row per distinct key (a 24-byte digest and two counts),
+    # already hash-partitioned by it. On large tables the planner joins them back
+    # with a sort-merge join that reuses that partitioning, shuffles only the rows,
+    # spills when needed and lets adaptive execution split a hot key; when the
+    # counts are small, adaptive execution broadcasts them instead.
+    counts = key_counts(identity, tagged)
     keys = identity.key_names()
     # Row texts are never NULL; typed keys and group columns need NULL-safe equality.
     if identity.equality == "text" and not identity.within:
