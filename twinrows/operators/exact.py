@@ -6,7 +6,7 @@ Rows are equal under one of two rules:
   the classic rule of keyless comparison jobs; a NULL in another position or a
   comma inside a value can make different rows equal. Row texts are compared
   through a 192-bit digest (MD5 and xxHash64 of the UTF-8 text), so shuffles
-  and joins move 24 bytes per row instead of the whole text; two different texts
+  and joins move 40 bytes per row instead of the whole text; two different texts
   would have to collide in both hashes at once to be taken as equal.
 * ``"typed"``: every column is equal, NULL equal to NULL, lists element by element.
 
@@ -81,8 +81,12 @@ class RowIdentity:
 
 
 def text_digest(text: Column) -> list[Column]:
-    """Two key columns standing for a row text: its MD5 (16 bytes) and xxHash64."""
-    return [F.unhex(F.md5(F.encode(text, "UTF-8"))).alias(_KEY + "0"), F.xxhash64(text).alias(_KEY + "1")]
+    """Two key columns standing for a row text: its MD5 (hex) and its xxHash64.
+
+    Both are non-nullable, so joins on them add no NULL filter that would
+    evaluate the row text a second time.
+    """
+    return [F.md5(text).alias(_KEY + "0"), F.xxhash64(text).alias(_KEY + "1")]
 
 
 def tag_sides(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def key_counts(identity: RowIdentity, tagged: DataFrame) -> DataFrame:
 def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
     """Every row of both sides with ``side``, its key and the key's copy counts."""
     tagged = tag_sides(identity, source, target)
-    # The counts hold one row per distinct key (a 24-byte digest and two counts),
+    # The counts hold one row per distinct key (a 40-byte digest and two counts),
     # already hash-partitioned by it. On large tables the planner joins them back
     # with a sort-merge join that reuses that partitioning, shuffles only the rows,
     # spills when needed and lets adaptive execution split a hot key; when the
