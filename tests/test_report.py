@@ -83,3 +83,14 @@ def test_groups_are_reconciled_separately(spark, workdir):
     only_src = spark.read.parquet(f"{out}/only_in_source")
     assert [r.g for r in only_src.collect()] == ["g2"]
     assert spark.read.parquet(f"{out}/mismatched").where(F.col("g") == "g1").count() == 1
+
+
+def test_csv_report_counts_equal_parquet_report(spark, workdir):
+    # Made-up rows whose changed cell holds a comma, a quote and a line break.
+    src = spark.createDataFrame([("1", "a", ["x"]), ("2", 'say "hi",\nok', ["y", "z"])], "k string, v string, l array<string>")
+    tgt = spark.createDataFrame([("1", "a", ["x"]), ("2", "say", ["y", "z"])], "k string, v string, l array<string>")
+    parquet = _counts(Reconciliation(src, tgt).write(f"{workdir}/pq"))
+    csv = _counts(Reconciliation(src, tgt).write(f"{workdir}/csv", fmt="csv"))
+    assert csv == parquet
+    diff = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{workdir}/csv/mismatched").first()
+    assert diff.v == 'actual: say "hi",\nok\n mismatched: say'

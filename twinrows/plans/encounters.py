@@ -376,3 +376,25 @@ def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     job = Reconciliation(source, target, within=["facility_code"])
     job.write(out)
     return group_manifest(spark, out, ["facility_code"], job.written_schemas)
+
+
+def report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The report written as headed CSV, one folder per section, counted back from the files.
+
+    Changed cells hold line breaks, so the sections are read back as multi-line CSV.
+    """
+    from twinrows.plans.report import Reconciliation
+    from twinrows.session import scratch_path
+
+    source, target = encounter_pair(spark, folder)
+    return Reconciliation(source, target).write(scratch_path(spark, "reconcile-csv-report"), fmt="csv")
+
+
+def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of a written parquet report: section, position, n_rows, note."""
+    from twinrows.plans.report import written_manifest
+    from twinrows.session import scratch_path
+
+    out = scratch_path(spark, "reconcile-report")
+    run_reconciliation(spark, folder, out)
+    return written_manifest(spark, out)

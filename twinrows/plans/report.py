@@ -117,6 +117,8 @@ class Reconciliation:
         schemas = {}
         for name, _ in SECTIONS:
             section = sections[name]
+            if fmt == "csv":
+                section = _flat_for_csv(section)
             schemas[name] = section.schema
             writer = section.write.mode("overwrite")
             if self.within:
@@ -137,6 +139,19 @@ class Reconciliation:
         self.similarity.release()
 
 
+def _flat_for_csv(df: DataFrame) -> DataFrame:
+    """Lists, structs and maps as their report text, since CSV holds only scalars."""
+    from twinrows.functions.text import cell_text
+
+    cols = []
+    for f in df.schema.fields:
+        c = F.col("`" + f.name.replace("`", "``") + "`")
+        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            c = cell_text(c, f.dataType).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
+
+
 def written_manifest(spark, path: str, fmt: str = "parquet", schemas: dict | None = None) -> DataFrame:
     """(section, position, n_rows, note) counted from the written section folders."""
     parts = []
