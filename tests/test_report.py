@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinrows.operators.pairing import ResidualSizeMismatch
 from twinrows.operators.schema import ColumnNameMismatch
-from twinrows.plans.report import Reconciliation
+from twinrows.plans.report import Reconciliation, current_run
 
 SCHEMA = "a string, b string, c string, `hash` string, `a.b` string"
 
@@ -39,13 +39,15 @@ def test_six_sections_are_written_and_counted(spark, workdir):
         "duplicates_in_source": (5, 2, None),
         "duplicates_in_target": (6, 0, "No records"),
     }
-    diff = spark.read.parquet(f"{out}/mismatched").first()
+    run = current_run(spark, out)
+    diff = spark.read.parquet(f"{run}/mismatched").first()
     assert diff["a.b"] == "actual: y\n mismatched: CHANGED" and diff["hash"] == "h2"
-    assert sorted(os.listdir(out)) == sorted(
+    assert sorted(os.listdir(run)) == sorted(
         ["mismatched", "only_in_source", "only_in_target", "matched_sample", "duplicates_in_source", "duplicates_in_target", "manifest"]
     )
     again = _counts(Reconciliation(src, tgt).write(out))
     assert again == got
+    assert current_run(spark, out) != run and len(os.listdir(f"{out}/runs")) == 2
 
 
 def test_identical_tables_give_an_empty_diff(spark, workdir):
@@ -68,7 +70,7 @@ def test_bag_residual_fails_before_writing(spark, workdir):
     out = f"{workdir}/bag"
     with pytest.raises(ResidualSizeMismatch, match="2 \\(source\\) vs 1 \\(target\\)"):
         Reconciliation(src, tgt, residual="bag").write(out)
-    assert not os.path.exists(out)
+    assert not os.path.exists(out) and current_run(spark, out) is None
     got = _counts(Reconciliation(src, tgt).write(f"{workdir}/distinct"))
     assert got["mismatched"][1] == 1
 
@@ -80,9 +82,10 @@ def test_groups_are_reconciled_separately(spark, workdir):
     job = Reconciliation(src, tgt, within=["g"])
     out = f"{workdir}/groups"
     job.write(out)
-    only_src = spark.read.parquet(f"{out}/only_in_source")
+    run = current_run(spark, out)
+    only_src = spark.read.parquet(f"{run}/only_in_source")
     assert [r.g for r in only_src.collect()] == ["g2"]
-    assert spark.read.parquet(f"{out}/mismatched").where(F.col("g") == "g1").count() == 1
+    assert spark.read.parquet(f"{run}/mismatched").where(F.col("g") == "g1").count() == 1
 
 
 def test_csv_report_counts_equal_parquet_report(spark, workdir):
@@ -92,5 +95,6 @@ def test_csv_report_counts_equal_parquet_report(spark, workdir):
     parquet = _counts(Reconciliation(src, tgt).write(f"{workdir}/pq"))
     csv = _counts(Reconciliation(src, tgt).write(f"{workdir}/csv", fmt="csv"))
     assert csv == parquet
-    diff = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{workdir}/csv/mismatched").first()
+    run = current_run(spark, f"{workdir}/csv")
+    diff = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/mismatched").first()
     assert diff.v == 'actual: say "hi",\nok\n mismatched: say'

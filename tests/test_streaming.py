@@ -43,8 +43,20 @@ def test_running_counts_equal_batch_counts(spark, workdir):
     stream = jobs.read_stream(spark, f"{incoming}/*", like)
     counts = jobs.arrived_texts(stream).groupBy(jobs.ROW_TEXT).agg(F.count(F.lit(1)).alias("n"))
     out = f"{workdir}/counts"
-    jobs.drain(counts.writeStream.outputMode("update").foreachBatch(jobs._batch_writer(f"{out}/u")), f"{out}/ck")
-    got = {r.row_text: r.n for r in jobs.latest_counts(spark, f"{out}/u", jobs.ROW_TEXT).collect()}
+    jobs.drain(counts.writeStream.outputMode("update").foreachBatch(jobs._batch_writer(spark, f"{out}/u")), f"{out}/ck")
+    like = spark.createDataFrame([], "row_text string, n bigint")
+    got = {r.row_text: r.n for r in jobs.latest_counts(spark, f"{out}/u", jobs.ROW_TEXT, like).collect()}
     all_rows = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
     expected = {r.row_text: r.n_source for r in exact.distinct_rows(all_rows, all_rows).collect()}
     assert got == expected
+
+
+def test_replayed_batch_is_stored_once(spark, workdir):
+    out = f"{workdir}/batches"
+    write = jobs._batch_writer(spark, out)
+    rows = spark.createDataFrame([("a", 1)], SCHEMA)
+    write(rows, 0)
+    write(rows, 0)  # a replay after a stop
+    write(spark.createDataFrame([("b", 2)], SCHEMA), 1)
+    got = jobs.read_batches(spark, out, rows)
+    assert as_bag(got.collect()) == as_bag([("a", 1, 0), ("b", 2, 1)])

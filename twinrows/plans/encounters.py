@@ -375,7 +375,7 @@ def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "reconcile-by-facility")
     job = Reconciliation(source, target, within=["facility_code"])
     job.write(out)
-    return group_manifest(spark, out, ["facility_code"], job.written_schemas)
+    return group_manifest(spark, job.written_run, ["facility_code"], job.written_schemas)
 
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,6 +395,8 @@ def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
     from twinrows.plans.report import written_manifest
     from twinrows.session import scratch_path
 
+    from twinrows.plans.report import current_run
+
     out = scratch_path(spark, "reconcile-report")
     run_reconciliation(spark, folder, out)
-    return written_manifest(spark, out)
+    return written_manifest(spark, current_run(spark, out))

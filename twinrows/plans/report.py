@@ -37,6 +37,8 @@ SECTIONS = (
     ("duplicates_in_target", 6),
 )
 NO_RECORDS = "No records"
+MANIFEST = "manifest"
+RUNS = "runs"
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("section", T.StringType()),
@@ -104,15 +106,19 @@ class Reconciliation:
         }
 
     def write(self, path: str, fmt: str = "parquet") -> DataFrame:
-        """Write the six sections under ``path`` and return the manifest.
+        """Write the six sections as a new run under ``path`` and return its manifest.
 
         The count check runs first, so an unbalanced pairing writes nothing. Each
-        section is written with mode ``overwrite``, so a rerun replaces it. With
-        group columns, each section is partitioned by them, giving every group its
-        own folder.
+        run gets its own folder ``path/runs/<time>-<id>`` with one folder per
+        section and the manifest, written last; nothing already under ``path`` is
+        changed or removed. The newest run with a manifest is the current report
+        (:func:`current_run`), so a rerun after a stop replaces every section at
+        once and never appends to an earlier run. With group columns, each section
+        is partitioned by them, giving every group its own folder.
         """
         self.check_balanced()
         spark = self.source.sparkSession
+        run = new_run_folder(path)
         sections = self.sections()
         schemas = {}
         for name, _ in SECTIONS:
@@ -120,18 +126,19 @@ class Reconciliation:
             if fmt == "csv":
                 section = _flat_for_csv(section)
             schemas[name] = section.schema
-            writer = section.write.mode("overwrite")
+            writer = section.write.mode("errorifexists")
             if self.within:
                 writer = writer.partitionBy(*self.within)
             if fmt == "csv":
-                writer.option("header", True).option("escape", '"').csv(f"{path}/{name}")
+                writer.option("header", True).option("escape", '"').csv(f"{run}/{name}")
             else:
-                writer.format(fmt).save(f"{path}/{name}")
-        manifest = written_manifest(spark, path, fmt, schemas)
-        manifest.write.mode("overwrite").format("parquet").save(f"{path}/manifest")
+                writer.format(fmt).save(f"{run}/{name}")
+        manifest = written_manifest(spark, run, fmt, schemas)
+        manifest.write.mode("errorifexists").format("parquet").save(f"{run}/{MANIFEST}")
         self.written_schemas = schemas
+        self.written_run = run
         self.release()
-        return spark.read.parquet(f"{path}/manifest")
+        return spark.read.parquet(f"{run}/{MANIFEST}")
 
     def release(self) -> None:
         """Drop cached intermediates; the written sections stay."""
@@ -139,6 +146,33 @@ class Reconciliation:
         self.similarity.release()
 
 
+def new_run_folder(path: str) -> str:
+    """A new run folder under ``path``; names sort by start time."""
+    import time
+    import uuid
+
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{path.rstrip('/')}/{RUNS}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def current_run(spark, path: str) -> str | None:
+    """The newest run under ``path`` whose manifest was written, or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    runs = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{RUNS}")
+    fs = runs.getFileSystem(conf)
+    if not fs.exists(runs):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(runs) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{runs.toString()}/{name}/{MANIFEST}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{RUNS}/{name}"
+    return None
+
+
 def _flat_for_csv(df: DataFrame) -> DataFrame:
     """Lists, structs and maps as their report text, since CSV holds only scalars."""
     from twinrows.functions.text import cell_text

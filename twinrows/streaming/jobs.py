@@ -21,6 +21,8 @@ processed (``availableNow``) and return the final result as a batch DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +69,61 @@ def _append_files(df: DataFrame, out: str):
     return df.writeStream.format("parquet").outputMode("append").option("path", out)
 
 
-def _batch_writer(out: str):
-    """foreachBatch writer that replaces the folder of a replayed batch."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def complete_batches(spark: SparkSession, out: str) -> dict[int, str]:
+    """Per batch id, the first fully committed attempt folder under ``out``."""
+    fs, root = _fs(spark, out)
+    done: dict[int, str] = {}
+    if not fs.exists(root):
+        return done
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith(f"{BATCH}=")):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
+        for attempt in attempts:
+            if fs.exists(_fs(spark, f"{attempt}/_SUCCESS")[1]):
+                done[int(name.split("=", 1)[1])] = attempt
+                break
+    return done
+
+
+def _batch_writer(spark: SparkSession, out: str):
+    """foreachBatch writer that stores each micro-batch once.
+
+    A batch replayed after a stop is skipped when an earlier attempt committed
+    it; otherwise it is written to a new attempt folder. Nothing is overwritten
+    or removed, and readers take one committed attempt per batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        if batch_id in complete_batches(spark, out):
+            return
+        batch.write.parquet(f"{out}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
-def latest_counts(spark: SparkSession, out: str, key: str) -> DataFrame:
+def read_batches(spark: SparkSession, out: str, like: DataFrame) -> DataFrame:
+    """All committed micro-batches under ``out``, with their ``batch_id``."""
+    done = complete_batches(spark, out)
+    if not done:
+        return like.sparkSession.createDataFrame([], like.schema).withColumn(BATCH, F.lit(0).cast("int")).where(F.lit(False))
+    parts = [spark.read.schema(like.schema).parquet(path).withColumn(BATCH, F.lit(b)) for b, path in sorted(done.items())]
+    result = parts[0]
+    for more in parts[1:]:
+        result = result.unionByName(more)
+    return result
+
+
+def latest_counts(spark: SparkSession, out: str, key: str, like: DataFrame) -> DataFrame:
     """The latest written version of every key's counts."""
-    updates = spark.read.parquet(out)
+    updates = read_batches(spark, out, like)
     latest = updates.groupBy(key).agg(F.max(BATCH).alias(BATCH))
     return updates.join(latest, [key, BATCH]).drop(BATCH)
 
@@ -150,9 +195,10 @@ def stream_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     counts = arrived_texts(stream).groupBy(ROW_TEXT).agg(F.count(F.lit(1)).alias("n"))
     out = scratch_path(spark, "stream-duplicate-groups")
     use_disk_state(spark)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
-    return latest_counts(spark, f"{out}/updates", ROW_TEXT).where(F.col("n") >= 2).select(ROW_TEXT, "n")
+    like = spark.createDataFrame([], "row_text string, n bigint")
+    return latest_counts(spark, f"{out}/updates", ROW_TEXT, like).where(F.col("n") >= 2).select(ROW_TEXT, "n")
 
 
 def stream_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,9 +216,10 @@ def stream_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = scratch_path(spark, "stream-distinct-rows")
     use_disk_state(spark)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
-    return latest_counts(spark, f"{out}/updates", ROW_TEXT).select(ROW_TEXT, "n_source", "n_target")
+    like = spark.createDataFrame([], "row_text string, n_source bigint, n_target bigint")
+    return latest_counts(spark, f"{out}/updates", ROW_TEXT, like).select(ROW_TEXT, "n_source", "n_target")
 
 
 # Jobs over everything arrived ------------------------------------------------------
@@ -214,9 +261,11 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "stream-reconcile")
     status: dict[str, object] = {}
 
+    store = _batch_writer(spark, f"{out}/arrived")
+
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/arrived/{BATCH}={batch_id}")
-        arrived = spark.read.parquet(f"{out}/arrived").select(*[F.col("`" + c + "`") for c in raw_like.columns])
+        store(batch, batch_id)
+        arrived = read_batches(spark, f"{out}/arrived", raw_like).drop(BATCH)
         try:
             Reconciliation(source, arrived).write(f"{out}/report")
             status["error"] = None
@@ -226,4 +275,6 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     drain(raw.writeStream.foreachBatch(rebuild), f"{out}/checkpoint")
     if status.get("error") is not None:
         raise status["error"]
-    return spark.read.parquet(f"{out}/report/manifest")
+    from twinrows.plans.report import current_run
+
+    return spark.read.parquet(f"{current_run(spark, f'{out}/report')}/manifest")
