@@ -19,6 +19,12 @@ from twinrows.sources.tables import PAIR_REVIEWS, read_table
 KEY = "encounter_no"
 
 
+def _reviewed(rows: DataFrame, reviews: DataFrame, alias: str) -> DataFrame:
+    """Only the rows whose encounter number some review names, before any text is built."""
+    wanted = reviews.select(F.col(alias).alias(KEY)).distinct()
+    return rows.join(wanted, KEY, "left_semi")
+
+
 def _token_sets_by_key(rows: DataFrame, alias: str) -> DataFrame:
     ident = rows.select(F.col(KEY).alias(alias), identifier(rows, rows.columns).alias("ident")).distinct()
     return ident.select(alias, tokens(F.col("ident")).alias(alias + "_tokens"))
@@ -28,8 +34,8 @@ def scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Per review: verdict and the best pair's shared and union token counts and score."""
     source, target = aligned_pair(spark, folder)
     reviews = read_table(spark, folder, PAIR_REVIEWS)
-    s_sets = _token_sets_by_key(source, "src_encounter_no")
-    t_sets = _token_sets_by_key(target, "tgt_encounter_no")
+    s_sets = _token_sets_by_key(_reviewed(source, reviews, "src_encounter_no"), "src_encounter_no")
+    t_sets = _token_sets_by_key(_reviewed(target, reviews, "tgt_encounter_no"), "tgt_encounter_no")
     joined = (
         reviews.select("review_id", "is_same_record", "src_encounter_no", "tgt_encounter_no")
         .join(s_sets, "src_encounter_no", "left")
@@ -72,8 +78,8 @@ def review_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
     pairs = (
         reviews.select("review_id", "is_same_record", "src_encounter_no", "tgt_encounter_no")
-        .join(one_row(source, "src_encounter_no", "s"), "src_encounter_no")
-        .join(one_row(target, "tgt_encounter_no", "t"), "tgt_encounter_no")
+        .join(one_row(_reviewed(source, reviews, "src_encounter_no"), "src_encounter_no", "s"), "src_encounter_no")
+        .join(one_row(_reviewed(target, reviews, "tgt_encounter_no"), "tgt_encounter_no", "t"), "tgt_encounter_no")
     )
     s_ident = F.concat_ws("_", *[_piece("s", f) for f in source.schema.fields])
     t_ident = F.concat_ws("_", *[_piece("t", f) for f in source.schema.fields])
