@@ -35,9 +35,17 @@ JOBS = {
     "best_match_scores": encounters.best_match_scores,
     "threshold_sweep": encounters.threshold_sweep,
     "self_similar_pairs": encounters.self_similar_pairs,
+    "ordered_residual": encounters.ordered_residual,
+    "jaccard_score": encounters.jaccard_score,
+    "mispaired_pairs": encounters.mispaired_pairs,
+    "column_change_counts": encounters.column_change_counts,
 }
 
 
+# Jobs that pair residual rows by rank and so fail when the residuals differ in size.
+PAIRED = {"jaccard_score", "mispaired_pairs", "column_change_counts"}
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
@@ -63,6 +71,14 @@ def test_job_matches_reference_sql(spark, data_root, duck, name, scale):
     folder = f"{data_root}/sf0.001" if scale == "sf0.001" else _odd_folder(data_root)
     if folder is None:
         pytest.skip("no odd tables next to the scale folders")
+    from twinrows.operators.pairing import ResidualSizeMismatch
+
+    if name in PAIRED:
+        balanced = duck(folder, reference_sql.RESIDUAL_COUNT_CHECK)[0][2]
+        if not balanced:
+            with pytest.raises(ResidualSizeMismatch):
+                JOBS[name](spark, folder).collect()
+            return
     got = as_bag(tuple(_norm(v) for v in r) for r in JOBS[name](spark, folder).collect())
     want = as_bag(tuple(_norm(v) for v in r) for r in duck(folder, reference_sql.QUERIES[name]))
     assert got == want

@@ -170,6 +170,38 @@ SELF_SIMILAR_PAIRS = (
     "SELECT identifier_a, identifier_b, shared / uni AS score FROM p WHERE 2 * shared >= uni"
 )
 
+_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c, _ in ENCOUNTER_COLUMNS)
+_RANKED = (
+    "ranked AS (SELECT side, row_number() OVER (PARTITION BY side ORDER BY " + _ORDER + ") AS ordinal, "
+    f"{COLS}, {IDENTIFIER} AS ident FROM (" + RESIDUAL_DISTINCT + ")), "
+)
+ORDERED_RESIDUAL = (
+    "WITH " + _RANKED + "done AS (SELECT 1) "
+    f"SELECT side, CAST(ordinal AS BIGINT) AS ordinal, {COLS} FROM ranked"
+)
+_PAIRS = (
+    "WITH " + _RANKED + "pp AS (SELECT a.ordinal, "
+    "list_distinct(string_split(a.ident, '_')) AS ta, list_distinct(string_split(b.ident, '_')) AS tb, "
+    "a.ident AS source_identifier, b.ident AS target_identifier "
+    "FROM ranked a JOIN ranked b ON a.ordinal = b.ordinal AND a.side = 'source' AND b.side = 'target'), "
+    "scored AS (SELECT ordinal, source_identifier, target_identifier, len(list_intersect(ta, tb)) AS shared, "
+    "len(ta) + len(tb) - len(list_intersect(ta, tb)) AS uni FROM pp) "
+)
+JACCARD_SCORE = _PAIRS + "SELECT CAST(ordinal AS BIGINT) AS ordinal, shared / uni AS score FROM scored"
+MISPAIRED_PAIRS = _PAIRS + (
+    "SELECT CAST(ordinal AS BIGINT) AS ordinal, shared / uni AS score, source_identifier, target_identifier "
+    "FROM scored WHERE 2 * shared < uni"
+)
+COLUMN_CHANGE_COUNTS = (
+    "WITH " + _RANKED + "pp AS (SELECT "
+    + ", ".join(f"a.{c} AS s_{c}, b.{c} AS t_{c}" for c, _ in ENCOUNTER_COLUMNS)
+    + " FROM ranked a JOIN ranked b ON a.ordinal = b.ordinal AND a.side = 'source' AND b.side = 'target') "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", CAST(count(*) FILTER (WHERE s_{c} IS DISTINCT FROM t_{c}) AS BIGINT) AS n_changed FROM pp"
+        for c, _ in ENCOUNTER_COLUMNS
+    )
+)
+
 QUERIES: dict[str, str] = {
     "source_unmatched": SOURCE_UNMATCHED,
     "target_unmatched": TARGET_UNMATCHED,
@@ -195,4 +227,8 @@ QUERIES: dict[str, str] = {
     "best_match_scores": BEST_MATCH_SCORES,
     "threshold_sweep": THRESHOLD_SWEEP,
     "self_similar_pairs": SELF_SIMILAR_PAIRS,
+    "ordered_residual": ORDERED_RESIDUAL,
+    "jaccard_score": JACCARD_SCORE,
+    "mispaired_pairs": MISPAIRED_PAIRS,
+    "column_change_counts": COLUMN_CHANGE_COUNTS,
 }
