@@ -80,7 +80,7 @@ def test_job_matches_reference_sql(spark, data_root, duck, name, scale):
                 JOBS[name](spark, folder).collect()
             return
     got = as_bag(tuple(_norm(v) for v in r) for r in JOBS[name](spark, folder).collect())
-    want = as_bag(tuple(_norm(v) for v in r) for r in duck(folder, reference_sql.QUERIES[name]))
+    want = as_bag(tuple(_norm(v) for v in r) for r in duck(folder, {**reference_sql.QUERIES, **reference_sql.SMALL_TABLES_ONLY}[name]))
     assert got == want
 
 

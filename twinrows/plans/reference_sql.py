@@ -226,9 +226,12 @@ QUERIES: dict[str, str] = {
     "residual_count_check": RESIDUAL_COUNT_CHECK,
     "best_match_scores": BEST_MATCH_SCORES,
     "threshold_sweep": THRESHOLD_SWEEP,
-    "self_similar_pairs": SELF_SIMILAR_PAIRS,
     "ordered_residual": ORDERED_RESIDUAL,
     "jaccard_score": JACCARD_SCORE,
     "mispaired_pairs": MISPAIRED_PAIRS,
     "column_change_counts": COLUMN_CHANGE_COUNTS,
 }
+
+# Comparing every pair of source rows grows with the square of the table, so
+# this one is meant for the smallest tables only.
+SMALL_TABLES_ONLY: dict[str, str] = {"self_similar_pairs": SELF_SIMILAR_PAIRS}
