@@ -38,7 +38,7 @@ class SimilarityClassification:
             self.unmatched = self.unmatched.persist()
         src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
         tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
-        self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
+        self.index = TokenIndex.build(src_sets, tgt_sets, self.within, cache=cache)
         self.pairs = self.index.verified_pairs(self.threshold)
         if cache:
             self.pairs = self.pairs.persist()

@@ -105,7 +105,7 @@ class TokenIndex:
     within: tuple[str, ...] = ()
 
     @staticmethod
-    def build(left_sets: DataFrame, right_sets: DataFrame | None = None, within=()) -> "TokenIndex":
+    def build(left_sets: DataFrame, right_sets: DataFrame | None = None, within=(), cache: bool = True) -> "TokenIndex":
         groups = [F.col(_q(w)) for w in within]
         sides = left_sets.select(F.lit(0).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE)
         if right_sets is not None:
@@ -119,7 +119,7 @@ class TokenIndex:
         )
         order = Window.partitionBy(SIDE_NO, SET_ID).orderBy("cnt", "token")
         ranked = exploded.join(freq, "token").withColumn("rn", F.row_number().over(order))
-        return TokenIndex(sets, ranked.persist(), right_sets is not None, tuple(within))
+        return TokenIndex(sets, ranked.persist() if cache else ranked, right_sets is not None, tuple(within))
 
     def _prefixes(self, side_no: int, t: Fraction, sids: DataFrame | None) -> DataFrame:
         rows = self.ranked.where((F.col(SIDE_NO) == side_no) & (F.col("rn") <= prefix_length(F.col(SIZE), t)))

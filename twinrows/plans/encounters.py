@@ -143,7 +143,9 @@ def match_rate_by_facility(spark: SparkSession, folder: str) -> DataFrame:
 def classification(spark: SparkSession, folder: str, equality: str = "text"):
     from twinrows.operators.classify import SimilarityClassification
 
-    return SimilarityClassification(comparison(spark, folder, equality))
+    # A single query reads each intermediate once or twice; it does not cache them,
+    # so a session running many queries keeps no memory pinned.
+    return SimilarityClassification(comparison(spark, folder, equality), cache=False)
 
 
 def row_tokens(spark: SparkSession, folder: str) -> DataFrame:
