@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from twinrows.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component): component is the smallest vertex id of each vertex's component."""
     both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
         edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
     )
     both = materialize(both.where(F.col("v") != F.col("u")).distinct())
     labels = materialize(both.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             both.join(labels.select(F.col("v").alias("u"), F.col("label").alias("ul")), "u")
             .groupBy("v")
@@ -40,5 +40,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         done = changed.isEmpty()
         labels = jumped
         if done:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge within the round limit")
+            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
\ No newline at end of file
