@@ -235,7 +235,8 @@ def identify(
     score = F.coalesce(chance(F.col("best"), scale), F.lit(0.0))
     return judged.select(
         F.col("id").alias(id),
-        F.coalesce(F.element_at(langs, F.col("place")), F.lit("und")).alias("lang_pred"),
+        # Spark takes element_at over literals as never null, so a missing place needs its own case.
+        F.when(F.col("place").isNull(), "und").otherwise(F.element_at(langs, F.col("place"))).alias("lang_pred"),
         score.alias("score"),
         F.coalesce((F.col("best") > F.element_at(most, F.col("place"))) | (score < least_score), F.lit(True)).alias("rejected"),
     )
