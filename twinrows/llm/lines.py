@@ -233,7 +233,8 @@ def drop_common_lines(
             rows.append(_without(value, sent.value.common(line_hashes(lines)), lines))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    return _placed(docs.withColumn("__lines", drop(text)), text)
+    # Marked so, Spark runs it once even if a later filter reads its result.
+    return _placed(docs.withColumn("__lines", drop.asNondeterministic()(text)), text)
 
 
 def _drop_by_join(docs: DataFrame, text: str, common: DataFrame) -> DataFrame:
@@ -259,7 +260,7 @@ def _drop_by_join(docs: DataFrame, text: str, common: DataFrame) -> DataFrame:
     gone = lines.distinct().join(common, ["a", "b"]).groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("__gone"))
     gone = stored(gone.withColumnRenamed("key", "__key"), "common-lines")
     joined = keyed.join(gone, "__key", "left")
-    return _placed(joined.withColumn("__lines", drop(text, "__gone")).drop("__key", "__gone"), text)
+    return _placed(joined.withColumn("__lines", drop.asNondeterministic()(text, "__gone")).drop("__key", "__gone"), text)
 
 
 def _placed(docs: DataFrame, text: str) -> DataFrame:

@@ -23,7 +23,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +49,10 @@ class Tokenizer:
     encoded one by one and remembered. Texts with other runs of blanks are encoded whole.
     """
 
-    def __init__(self, ranks: bytes, most_words: int = 500_000):
+    def __init__(self, ranks: bytes, most_words: int = 250_000):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        build = partial(tiktoken.Encoding, mergeable_ranks=table, special_tokens={})
-        self.texts = build("texts", pat_str=WORD_PATTERN)
-        self.pieces = build("pieces", pat_str=r"[\s\S]+")
+        self.texts = tiktoken.Encoding("texts", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.table = table
         self.words = Words(self.texts.encode_ordinary, most_words)
 
     def encode(self, text: str) -> np.ndarray:
@@ -62,7 +61,8 @@ class Tokenizer:
         if None not in words and first == first.rstrip():
             ids = _packed(self.texts.encode_ordinary(first)) + b"".join(words)
         elif LONG_RUN.search(text):  # exceeds the stack of the encoding's own pattern matcher
-            ids = b"".join(_packed(self.pieces.encode_ordinary(x)) for x in regex.findall(WORD_PATTERN, text))
+            pieces = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=self.table, special_tokens={})
+            ids = b"".join(_packed(pieces.encode_ordinary(x)) for x in regex.findall(WORD_PATTERN, text))
         else:
             ids = _packed(self.texts.encode_ordinary(text))
         return np.frombuffer(ids, np.uint32)
