@@ -14,13 +14,20 @@ from twinrows.llm import benchmarks, lines, packing, quality, simhash
 from twinrows.session import stored
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time; they are long, and workers keep the memory of their largest batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, and those of sources that mostly are."""
+    small_batches(spark)
     return quality.keep_good(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents share; a document that has no other text goes."""
+    small_batches(spark)
     found = lines.drop_common_lines(docs)
     emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
     kept = found.where(~F.coalesce(emptied, F.lit(False)))
@@ -30,16 +37,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.one_of_each(docs).select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    small_batches(spark)
     return benchmarks.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
+    small_batches(spark)
     return packing.pack(docs)
 
 
