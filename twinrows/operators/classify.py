@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.functions.text import identifier
 from twinrows.operators.exact import SIDE, SOURCE, TARGET, ExactComparison
 from twinrows.operators.similarity import IDENT, SET_ID, SIDE_NO, TokenIndex, as_fraction, token_sets
@@ -54,7 +55,7 @@ class SimilarityClassification:
             IDENT,
             F.coalesce(F.col(SIMILAR), F.lit(False)).alias(SIMILAR),
         )
-        self.classified = self.unmatched.join(verdict, [SIDE, *self.within, IDENT], "inner")
+        self.classified = null_safe_join(self.unmatched, verdict, [SIDE, *self.within, IDENT])
         if cache:
             self.classified = self.classified.persist()
 

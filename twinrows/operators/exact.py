@@ -15,8 +15,8 @@ once by the row key, which yields per key the number of copies on each side
 (partial aggregation runs before the shuffle, so a key that holds a large share
 of all rows is combined map-side). Joining those counts back to the rows answers
 every exact question: unmatched rows, matched rows, repeated rows. The counts side
-is already hash-partitioned by the key, so the join shuffles only the rows, and a
-hot key on the row side is split by adaptive skew-join handling.
+is already hash-partitioned by the key, so the join shuffles only the rows. All
+copies of one row meet in one task there.
 """
 
 from __future__ import annotations
@@ -111,8 +111,8 @@ def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> Da
     # The counts hold one row per distinct key (a 40-byte digest and two counts),
     # already hash-partitioned by it. On large tables the planner joins them back
     # with a sort-merge join that reuses that partitioning, shuffles only the rows,
-    # spills when needed and lets adaptive execution split a hot key; when the
-    # counts are small, adaptive execution broadcasts them instead.
+    # and spills when needed; when the counts are small, adaptive execution
+    # broadcasts them instead.
     counts = key_counts(identity, tagged)
     keys = identity.key_names()
     # Row texts are never NULL; typed keys and group columns need NULL-safe equality.

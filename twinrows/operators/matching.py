@@ -45,15 +45,13 @@ def best_pairs(edges: DataFrame) -> DataFrame:
     return by_source.unionByName(by_target)
 
 
-def greedy_matching(edges: DataFrame, threshold_reached=None, max_rounds: int = 10_000) -> DataFrame:
+def greedy_matching(edges: DataFrame, threshold_reached=None) -> DataFrame:
     """(source_ordinal, target_ordinal, score) of the greedy one-to-one matching."""
     if threshold_reached is not None:
         edges = edges.where(threshold_reached)
     remaining = materialize(edges.select(S, T, SCORE).withColumn("k", _rank_key()))
     taken = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         best_s = remaining.groupBy(S).agg(F.max("k").alias("k"))
         best_t = remaining.groupBy(T).agg(F.max("k").alias("k"))
         dominant = materialize(
@@ -63,8 +61,6 @@ def greedy_matching(edges: DataFrame, threshold_reached=None, max_rounds: int =
         remaining = materialize(
             remaining.join(dominant.select(S), S, "left_anti").join(dominant.select(T), T, "left_anti")
         )
-    else:
-        raise RuntimeError("greedy matching did not finish within the round limit")
     if not taken:
         return edges.select(S, T, SCORE).where(F.lit(False))
     result = taken[0]

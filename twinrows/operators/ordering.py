@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.session import materialize
 
 _PID = "__twr_pid"
@@ -55,12 +56,12 @@ def with_rank(
     # group inside a partition sits after the rows of earlier groups there.
     if group:
         first = positioned.groupBy(*part_keys).agg(F.min(_POS).alias("__twr_first"))
-        offsets = offsets.join(first, part_keys)
+        offsets = null_safe_join(offsets, first, part_keys)
     else:
         offsets = offsets.withColumn("__twr_first", F.lit(0).cast("long"))
     # Without groups the offsets table has one row per partition, a proven bound,
     # so it is broadcast; with groups its size is left to adaptive planning.
-    ranked = positioned.join(offsets if group else F.broadcast(offsets), part_keys)
+    ranked = null_safe_join(positioned, offsets if group else F.broadcast(offsets), part_keys)
     return ranked.withColumn(
         rank_name, (F.col("__twr_off") + F.col(_POS) - F.col("__twr_first") + 1).cast("long")
     ).drop(_PID, _POS, "__twr_off", "__twr_first")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.functions.text import cell_text, tokens, value_pieces
 from twinrows.operators.exact import SIDE, SOURCE, TARGET
 from twinrows.operators.ordering import with_rank
@@ -84,7 +85,7 @@ def positional_pairs(ranked: DataFrame, columns: Sequence[str], within: Sequence
     groups = [F.col(_q(w)) for w in within]
     src = ranked.where(F.col(SIDE) == SOURCE).select(*groups, ORDINAL, row.alias("s"))
     tgt = ranked.where(F.col(SIDE) == TARGET).select(*groups, ORDINAL, row.alias("t"))
-    return src.join(tgt, [*within, ORDINAL])
+    return null_safe_join(src, tgt, [*within, ORDINAL])
 
 
 def _fields(pairs: DataFrame) -> list[T.StructField]:

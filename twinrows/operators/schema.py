@@ -75,12 +75,15 @@ def type_drift(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.sparkSession.createDataFrame(rows, _DRIFT_SCHEMA)
 
 
-def align_types(source: DataFrame, target: DataFrame) -> DataFrame:
+def align_types(source: DataFrame, target: DataFrame, check_names: bool = True) -> DataFrame:
     """The target with the source's column order and types, in a single projection.
 
     Unconvertible text becomes NULL (see :mod:`twinrows.functions.casting`); use
-    :func:`cast_failures` to see those cells.
+    :func:`cast_failures` to see those cells. Different column names are an error,
+    unless ``check_names`` is off: the columns then correspond by position.
     """
+    if not check_names and set(source.columns) != set(target.columns) and len(source.columns) == len(target.columns):
+        target = target.toDF(*source.columns)
     require_same_names(source, target)
     target_types = {f.name: f.dataType for f in target.schema.fields}
     return target.select(

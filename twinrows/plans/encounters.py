@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrows.operators import exact, schema
+from twinrows.session import scratch_path
 from twinrows.sources.tables import encounter_pair
 
 LABEL = "encounter_no"
@@ -42,10 +43,19 @@ def align_types(spark: SparkSession, folder: str) -> DataFrame:
     return aligned_pair(spark, folder)[1]
 
 
-def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Target cells that cannot take the source column's type, as a quarantine table."""
+def cast_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Target cells that cannot take the source column's type, written as a quarantine table under ``out``."""
     source, target = encounter_pair(spark, folder)
-    return schema.cast_failures(source, target, LABEL)
+    out = out or scratch_path(spark, "quarantine")
+    schema.cast_failures(source, target, LABEL).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def stale_target_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows, as stored, that were updated later than every source row: the late-arriving loads."""
+    source, target = encounter_pair(spark, folder)
+    last = source.agg(F.max("updated_at")).first()[0]
+    return target if last is None else target.where(F.col("updated_at") > F.lit(str(last)).cast("timestamp_ntz"))
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,8 +356,6 @@ def run_reconciliation(spark: SparkSession, folder: str, out: str | None = None,
     folder, which on a cluster is shared storage.
     """
     from twinrows.plans.report import Reconciliation
-    from twinrows.session import scratch_path
-
     source, target = encounter_pair(spark, folder)
     job = Reconciliation(source, target, **options)
     return job.write(out or scratch_path(spark, "reconcile-report"))
@@ -371,8 +379,6 @@ def reconcile_bag_residual(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     """The report formed separately within each facility; per facility and section, the row count."""
     from twinrows.plans.report import Reconciliation, group_manifest
-    from twinrows.session import scratch_path
-
     source, target = encounter_pair(spark, folder)
     out = scratch_path(spark, "reconcile-by-facility")
     job = Reconciliation(source, target, within=["facility_code"])
@@ -386,8 +392,6 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     Changed cells hold line breaks, so the sections are read back as multi-line CSV.
     """
     from twinrows.plans.report import Reconciliation
-    from twinrows.session import scratch_path
-
     source, target = encounter_pair(spark, folder)
     return Reconciliation(source, target).write(scratch_path(spark, "reconcile-csv-report"), fmt="csv")
 
@@ -395,8 +399,6 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a written parquet report: section, position, n_rows, note."""
     from twinrows.plans.report import written_manifest
-    from twinrows.session import scratch_path
-
     from twinrows.plans.report import current_run
 
     out = scratch_path(spark, "reconcile-report")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinrows.operators import schema
-from twinrows.sources.tables import lab_pair
+from twinrows.sources.tables import SOURCE_RECORDS, TARGET_RECORDS, lab_pair, read_table
 
 
 def column_name_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +19,23 @@ def lab_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Shared lab columns whose types differ."""
     source, target = lab_pair(spark, folder)
     return schema.type_drift(source, target)
+
+
+def orphan_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab results of both sides whose encounter is missing from their own side's extract."""
+    found = []
+    tables = {name: read_table(spark, folder, name).select("encounter_no").distinct() for name in (SOURCE_RECORDS, TARGET_RECORDS)}
+    for side, lab, own, other in zip(("source", "target"), lab_pair(spark, folder), tables.values(), list(tables.values())[::-1], strict=True):
+        missing = lab.join(own, "encounter_no", "left_anti")
+        elsewhere = other.select("encounter_no", F.lit(True).alias("there"))
+        found.append(
+            missing.join(elsewhere, "encounter_no", "left").select(
+                F.lit(side).alias("side"),
+                "lab_order_id",
+                "encounter_no",
+                "test_code",
+                "collected_ts",
+                F.coalesce("there", F.lit(False)).alias("in_other_side"),
+            )
+        )
+    return found[0].unionByName(found[1])

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.operators import exact, pairing, schema
 from twinrows.operators.classify import SimilarityClassification
 
@@ -49,13 +50,18 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+#: Spark's CSV writer and reader otherwise strip blanks at the edges of values.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class Reconciliation:
     """A source/target comparison whose sections are built lazily and written on demand.
 
     ``equality`` is ``"text"`` (rows equal when their row texts are) or ``"typed"``
     (every column equal, NULL equal to NULL). ``residual`` is ``"distinct"`` (edited
     rows paired once each) or ``"bag"`` (every copy paired). ``within`` names group
-    columns: rows of different groups are never matched, scored or paired.
+    columns: rows of different groups are never matched, scored or paired. With
+    ``check_names=False``, tables whose column names differ are compared by position.
     """
 
     def __init__(
@@ -72,10 +78,8 @@ class Reconciliation:
     ):
         if residual not in ("distinct", "bag"):
             raise ValueError("residual must be 'distinct' or 'bag'")
-        if check_names:
-            schema.require_same_names(source, target)
         self.source = source
-        self.target = schema.align_types(source, target)
+        self.target = schema.align_types(source, target, check_names)
         self.within = list(within)
         self.exact = exact.ExactComparison(source, self.target, equality, self.within)
         # Every section reads the flagged rows; keep them instead of recomputing.
@@ -130,7 +134,7 @@ class Reconciliation:
             if self.within:
                 writer = writer.partitionBy(*self.within)
             if fmt == "csv":
-                writer.option("header", True).option("escape", '"').csv(f"{run}/{name}")
+                writer.options(header=True, escape='"', **KEEP_BLANKS).csv(f"{run}/{name}")
             else:
                 writer.format(fmt).save(f"{run}/{name}")
         manifest = written_manifest(spark, run, fmt, schemas)
@@ -190,7 +194,7 @@ def written_manifest(spark, path: str, fmt: str = "parquet", schemas: dict | Non
     """(section, position, n_rows, note) counted from the written section folders."""
     parts = []
     for name, position in SECTIONS:
-        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').options(**KEEP_BLANKS)
         if schemas:
             reader = reader.schema(schemas[name])
         df = reader.format(fmt).load(f"{path}/{name}")
@@ -224,6 +228,6 @@ def group_manifest(spark, path: str, within: Sequence[str], schemas: dict | None
     groups = counts.select(*within).distinct()
     names = F.explode(F.array(*[F.lit(n) for n, _ in SECTIONS])).alias("section")
     grid = groups.select(*within, names)
-    return grid.join(counts, [*within, "section"], "left").select(
+    return null_safe_join(grid, counts, [*within, "section"], "left").select(
         *within, "section", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
     )

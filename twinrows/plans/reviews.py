@@ -14,6 +14,7 @@ from twinrows.functions.text import identifier, tokens
 from twinrows.operators import learning
 from twinrows.operators.similarity import score
 from twinrows.plans.encounters import aligned_pair
+from twinrows.session import stored
 from twinrows.sources.tables import PAIR_REVIEWS, read_table
 
 KEY = "encounter_no"
@@ -66,6 +67,18 @@ def learned_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return learning.fit_threshold(scored_reviews(spark, folder), "is_same_record", "shared", "union", steps=20)
 
 
+def reviewer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer, how often the verdict agrees with the similarity rule at the learned threshold."""
+    scores = stored(scored_reviews(spark, folder), "review-scores").where("is_same_record is not null and score is not null")
+    fitted = learning.fit_threshold(scores, "is_same_record", "shared", "union", steps=20).first()
+    # The threshold is a whole number of twentieths, so scores compare with it as fractions.
+    twentieths = round(20 * fitted["threshold"]) if fitted else 0
+    agrees = (F.col("shared") * 20 >= F.col("union") * twentieths) == F.col("is_same_record")
+    names = read_table(spark, folder, PAIR_REVIEWS).select("review_id", "reviewer")
+    found = scores.join(names, "review_id").groupBy("reviewer").agg(F.count("*").alias("n_reviews"), F.count_if(agrees).alias("n_agree"))
+    return found.withColumn("agreement", F.col("n_agree") / F.col("n_reviews"))
+
+
 def review_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per review with both rows present: verdict, one source row ``s`` and one target row ``t``."""
     source, target = aligned_pair(spark, folder)

@@ -41,5 +41,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     reader = csv_reader(spark).option("mode", mode)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        # Checks the schema's names against the header, which Spark otherwise ignores.
+        return reader.option("enforceSchema", False).schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

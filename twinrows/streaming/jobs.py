@@ -17,6 +17,9 @@ without losing or repeating a row:
 
 The registered functions run each stream until all available input is
 processed (``availableNow``) and return the final result as a batch DataFrame.
+
+Every job keeps its results and its progress under ``out``. Given the same ``out``
+again, it continues where it stopped; by default it starts afresh.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ def stream_glob(folder: str, name: str) -> str:
     return table_path(folder, name) + "*"
 
 
-def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int = 64) -> DataFrame:
     """Parquet files under ``path`` as a stream with the schema of ``like``."""
     return spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -139,32 +142,32 @@ def unmatched_against(stream: DataFrame, fixed: DataFrame, how: str) -> DataFram
     return keyed.join(texts, key, how).drop(key)
 
 
-def stream_target_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+def stream_target_unmatched(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target rows, as they stream in, that have no identical source row."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), read_table(spark, folder, TARGET_RECORDS))
     aligned = schema.align_types(source, raw)
-    out = scratch_path(spark, "stream-target-unmatched")
+    out = out or scratch_path(spark, "stream-target-unmatched")
     drain(_append_files(unmatched_against(aligned, source, "left_anti"), f"{out}/data"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_matched_rows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_matched_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Source rows, as they stream in, that have an identical row in the fixed target."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     target = schema.align_types(source, read_table(spark, folder, TARGET_RECORDS))
     stream = read_stream(spark, stream_glob(folder, SOURCE_RECORDS), source)
-    out = scratch_path(spark, "stream-matched-rows")
+    out = out or scratch_path(spark, "stream-matched-rows")
     drain(_append_files(unmatched_against(stream, target, "left_semi"), f"{out}/data"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cast_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target cells that cannot take the source type, quarantined as they stream in."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), read_table(spark, folder, TARGET_RECORDS))
     failures = schema.cast_failures(source, raw, "encounter_no")
-    out = scratch_path(spark, "stream-cast-failures")
+    out = out or scratch_path(spark, "stream-cast-failures")
     drain(_append_files(failures, f"{out}/quarantine"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -173,12 +176,12 @@ def arrived_texts(stream: DataFrame) -> DataFrame:
     return stream.select(row_text(stream).alias(ROW_TEXT))
 
 
-def stream_source_missing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_missing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Source rows whose text has not yet arrived in the streaming target."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), read_table(spark, folder, TARGET_RECORDS))
     aligned = schema.align_types(source, raw)
-    out = scratch_path(spark, "stream-source-missing")
+    out = out or scratch_path(spark, "stream-source-missing")
     drain(_append_files(arrived_texts(aligned), f"{out}/arrived"), f"{out}/checkpoint")
     arrived = spark.read.parquet(f"{out}/arrived").distinct()
     keyed = source.withColumn(ROW_TEXT, row_text(source))
@@ -188,12 +191,12 @@ def stream_source_missing(spark: SparkSession, folder: str) -> DataFrame:
 # Counting jobs ---------------------------------------------------------------------
 
 
-def stream_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def stream_duplicate_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running copy counts of source row texts that arrived more than once."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     stream = read_stream(spark, stream_glob(folder, SOURCE_RECORDS), source)
     counts = arrived_texts(stream).groupBy(ROW_TEXT).agg(F.count(F.lit(1)).alias("n"))
-    out = scratch_path(spark, "stream-duplicate-groups")
+    out = out or scratch_path(spark, "stream-duplicate-groups")
     use_disk_state(spark)
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
@@ -201,7 +204,7 @@ def stream_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return latest_counts(spark, f"{out}/updates", ROW_TEXT, like).where(F.col("n") >= 2).select(ROW_TEXT, "n")
 
 
-def stream_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running copy counts per side of every row text, both extracts streaming."""
     source = read_table(spark, folder, SOURCE_RECORDS)
     target_raw = read_table(spark, folder, TARGET_RECORDS)
@@ -214,7 +217,7 @@ def stream_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col(exact.SIDE) == exact.SOURCE).alias("n_source"),
         F.count_if(F.col(exact.SIDE) == exact.TARGET).alias("n_target"),
     )
-    out = scratch_path(spark, "stream-distinct-rows")
+    out = out or scratch_path(spark, "stream-distinct-rows")
     use_disk_state(spark)
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, f"{out}/updates"))
     drain(writer, f"{out}/checkpoint")
@@ -233,17 +236,17 @@ def _arrived_target(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/arrived")
 
 
-def stream_only_in_target(spark: SparkSession, folder: str) -> DataFrame:
+def stream_only_in_target(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Arrived target rows with neither an identical nor a similar source row."""
     from twinrows.operators.classify import SimilarityClassification
 
     source = read_table(spark, folder, SOURCE_RECORDS)
-    arrived = _arrived_target(spark, folder, scratch_path(spark, "stream-only-in-target"))
+    arrived = _arrived_target(spark, folder, out or scratch_path(spark, "stream-only-in-target"))
     found = SimilarityClassification(exact.ExactComparison(source, arrived))
     return found.only_in(exact.TARGET)
 
 
-def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The six report sections, rewritten after every micro-batch of arriving target rows.
 
     Each batch is first stored under its batch id (replaced on replay), then the
@@ -258,7 +261,7 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw_like = read_table(spark, folder, TARGET_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), raw_like)
-    out = scratch_path(spark, "stream-reconcile")
+    out = out or scratch_path(spark, "stream-reconcile")
     status: dict[str, object] = {}
 
     store = _batch_writer(spark, f"{out}/arrived")
@@ -273,6 +276,10 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
             status["error"] = err
 
     drain(raw.writeStream.foreachBatch(rebuild), f"{out}/checkpoint")
+    if not status and complete_batches(spark, f"{out}/arrived"):
+        # Nothing new arrived since the last run, whose report may have been held back.
+        arrived = read_batches(spark, f"{out}/arrived", raw_like).drop(BATCH)
+        Reconciliation(source, arrived).write(f"{out}/report")
     if status.get("error") is not None:
         raise status["error"]
     from twinrows.plans.report import current_run
