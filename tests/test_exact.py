@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from twinrows.operators import exact
 
 from helpers import as_bag
@@ -80,3 +82,21 @@ def test_grouped_sample_keeps_at_most_n_per_group(spark):
     cmp = exact.ExactComparison(src, src, "text", within=["a"])
     got = cmp.matched_sample(10).groupBy("a").count().collect()
     assert {r.a: r["count"] for r in got} == {"g1": 10, "g2": 5}
+
+
+def test_copies_of_one_row_are_spread_over_tasks(spark):
+    rows = [("same", 1)] * 400 + [(f"r{i}", i) for i in range(20)]
+    src = spark.createDataFrame(rows, "a string, b int").repartition(4)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        for equality in ("text", "typed"):
+            found = exact.ExactComparison(src, src, equality, hot_copies=100).duplicates_in_source()
+            tasks = found.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in tasks) == 400
+            assert len(tasks) > 4 and max(r["count"] for r in tasks) < 200
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -1,5 +1,6 @@
 import random
 
+from twinrows.operators import matching
 from twinrows.operators.graph import connected_components
 from twinrows.operators.matching import best_pairs, greedy_matching
 
@@ -26,6 +27,28 @@ def test_greedy_matching_equals_sequential_greedy(spark):
     assert got == expected
 
 
+def _sequential_greedy(rows):
+    taken_s, taken_t, pairs = set(), set(), set()
+    for s, t, _ in sorted(rows, key=lambda r: (-r[2], r[0], r[1])):
+        if s not in taken_s and t not in taken_t:
+            pairs.add((s, t))
+            taken_s.add(s)
+            taken_t.add(t)
+    return pairs
+
+
+def test_rows_that_all_tie_are_matched_in_few_rounds(spark, monkeypatch):
+    rows = [(s, t, 0.8) for s in range(1, 121) for t in range(1, 101)]
+    rows += [(s, t, 0.9) for s in (130, 132, 135) for t in (120, 121, 122, 123)] + [(135, 3, 0.6), (130, 130, 0.7), (7, 121, 0.5)]
+    rounds = []
+    write = matching.materialize
+    monkeypatch.setattr(matching, "materialize", lambda df: rounds.append(1) or write(df))
+    df = spark.createDataFrame(rows, "source_ordinal long, target_ordinal long, score double")
+    got = {(r.source_ordinal, r.target_ordinal) for r in greedy_matching(df).collect()}
+    assert got == _sequential_greedy(rows)
+    assert len(rounds) < 10
+
+
 def test_best_pairs_equal_brute_force(spark):
     rng = random.Random(2)
     rows, df = _edges(spark, rng)

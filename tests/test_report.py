@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from twinrows.operators.pairing import ResidualSizeMismatch
 from twinrows.operators.schema import ColumnNameMismatch
@@ -83,9 +82,18 @@ def test_groups_are_reconciled_separately(spark, workdir):
     out = f"{workdir}/groups"
     job.write(out)
     run = current_run(spark, out)
-    only_src = spark.read.parquet(f"{run}/only_in_source")
-    assert [r.g for r in only_src.collect()] == ["g2"]
-    assert spark.read.parquet(f"{run}/mismatched").where(F.col("g") == "g1").count() == 1
+    assert sorted(x for x in os.listdir(f"{run}/groups") if x.startswith("of_g")) == ["of_g=%3Dg1", "of_g=%3Dg2"]
+    assert [r.g for r in spark.read.parquet(f"{run}/groups/of_g=%3Dg2/section=only_in_source").collect()] == ["g2"]
+    assert spark.read.parquet(f"{run}/groups/of_g=%3Dg1/section=mismatched").count() == 1
+
+
+def test_missing_empty_and_padded_groups_stay_apart(spark, workdir):
+    groups = [None, "", " ", "g", "G", "missing", "007"]
+    src = spark.createDataFrame([(g, "a", "b") for g in groups], "g string, a string, b string")
+    manifest = Reconciliation(src, src.limit(0), within=["g"]).write(workdir).collect()
+    assert sorted((r.g is None, r.g or "") for r in manifest if r.n_rows == 1) == sorted((g is None, g or "") for g in groups)
+    assert len(manifest) == 6 * len(groups)
+    assert {r.section for r in manifest if r.n_rows} == {"only_in_source"}
 
 
 def test_csv_report_counts_equal_parquet_report(spark, workdir):

@@ -10,13 +10,17 @@ Rows are equal under one of two rules:
   would have to collide in both hashes at once to be taken as equal.
 * ``"typed"``: every column is equal, NULL equal to NULL, lists element by element.
 
-The plan is the same for both. Both sides are unioned with a side tag and grouped
-once by the row key, which yields per key the number of copies on each side
-(partial aggregation runs before the shuffle, so a key that holds a large share
-of all rows is combined map-side). Joining those counts back to the rows answers
-every exact question: unmatched rows, matched rows, repeated rows. The counts side
-is already hash-partitioned by the key, so the join shuffles only the rows. All
-copies of one row meet in one task there.
+The plan is the same for both. Both sides are grouped once by the row key, which
+yields per key the number of copies on each side (partial aggregation runs before
+the shuffle, so a key that holds a large share of all rows is combined map-side).
+Each question then selects the keys it is about (unmatched, matched, repeated) and
+joins only those back to the rows. When they are few, adaptive execution
+broadcasts them and no row is shuffled.
+
+Adaptive execution does not split a hot key in such a join, because one side is an
+aggregate. Keys with at least ``hot_copies`` copies are therefore joined first, by a
+broadcast that can hold no more than ``1 / hot_copies`` of the input, and their rows
+are spread over all tasks of the second join.
 """
 
 from __future__ import annotations
@@ -27,7 +31,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.functions.text import row_text
+from twinrows.session import stored
 
 SOURCE = "source"
 TARGET = "target"
@@ -37,7 +43,11 @@ N_SOURCE = "n_source"
 N_TARGET = "n_target"
 ROW_TEXT = "row_text"
 
+HOT_COPIES = 1_000_000
+
 _KEY = "__twr_key"
+#: Part of every row key: a 64-bit hash of the row, never NULL.
+_HASH = _KEY + "_hash"
 
 
 def _q(name: str) -> str:
@@ -64,14 +74,15 @@ class RowIdentity:
 
     def key_names(self) -> list[str]:
         if self.equality == "text":
-            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY + "0", _KEY + "1"]
-        return [f"{_KEY}{i}" for i in range(len(self.columns))]
+            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY, _HASH]
+        return [_HASH] + [f"{_KEY}{i}" for i in range(len(self.columns))]
 
     def key_columns(self, df: DataFrame) -> list[Column]:
         if self.equality == "text":
             groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
             return groups + text_digest(row_text(df, self.columns))
-        return [F.col(_q(c)).alias(f"{_KEY}{i}") for i, c in enumerate(self.columns)]
+        typed = [F.col(_q(c)) for c in self.columns]
+        return [F.xxhash64(*typed).alias(_HASH)] + [c.alias(f"{_KEY}{i}") for i, c in enumerate(typed)]
 
     def with_key(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(_q(c)) for c in self.columns], *self.key_columns(df))
@@ -86,7 +97,7 @@ def text_digest(text: Column) -> list[Column]:
     Both are non-nullable, so joins on them add no NULL filter that would
     evaluate the row text a second time.
     """
-    return [F.md5(text).alias(_KEY + "0"), F.xxhash64(text).alias(_KEY + "1")]
+    return [F.md5(text).alias(_KEY), F.xxhash64(text).alias(_HASH)]
 
 
 def tag_sides(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
@@ -105,78 +116,109 @@ def key_counts(identity: RowIdentity, tagged: DataFrame) -> DataFrame:
     )
 
 
-def flag_rows(identity: RowIdentity, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Every row of both sides with ``side``, its key and the key's copy counts."""
-    tagged = tag_sides(identity, source, target)
-    # The counts hold one row per distinct key (a 40-byte digest and two counts),
-    # already hash-partitioned by it. On large tables the planner joins them back
-    # with a sort-merge join that reuses that partitioning, shuffles only the rows,
-    # and spills when needed; when the counts are small, adaptive execution
-    # broadcasts them instead.
-    counts = key_counts(identity, tagged)
-    keys = identity.key_names()
-    # Row texts are never NULL; typed keys and group columns need NULL-safe equality.
-    if identity.equality == "text" and not identity.within:
-        return tagged.join(counts, keys, "inner").drop(*keys)
-    right = counts.select(*[F.col(k).alias(k + "_r") for k in keys], N_SOURCE, N_TARGET)
-    cond = None
-    for k in keys:
-        c = tagged[k].eqNullSafe(right[k + "_r"])
-        cond = c if cond is None else cond & c
-    return tagged.join(right, cond, "inner").drop(*[k + "_r" for k in keys]).drop(*keys)
-
-
 class ExactComparison:
-    """The exact-match results of one source/target pair, sharing one plan."""
-
-    def __init__(self, source: DataFrame, target: DataFrame, equality: str = "text", within: Sequence[str] = ()):
+    """The exact-match results of one source/target pair, sharing one count per row key."""
+
+    def __init__(
+        self,
+        source: DataFrame,
+        target: DataFrame,
+        equality: str = "text",
+        within: Sequence[str] = (),
+        hot_copies: int = HOT_COPIES,
+    ):
         self.identity = RowIdentity.of(source, equality, within)
-        self.source = source
-        self.target = target
-        self.flagged = flag_rows(self.identity, source, target)
-
-    def _rows(self, condition: Column) -> DataFrame:
-        return self.flagged.where(condition).select(*[F.col(_q(c)) for c in self.identity.columns])
+        self.sides = {SOURCE: source, TARGET: target}
+        self.hot_copies = hot_copies
+        self.counts = key_counts(self.identity, tag_sides(self.identity, source, target))
+        self.notable: DataFrame | None = None
+
+    def settle(self) -> None:
+        """Write the counts and all unmatched or repeated rows once, for callers that want every result."""
+        self.counts = stored(self.counts, "row-counts")
+        lonely = (F.col(N_SOURCE) == 0) | (F.col(N_TARGET) == 0)
+        parts = [
+            self.counted_rows(side, lonely | (F.col(n) > 1)).withColumn(SIDE, F.lit(side))
+            for side, n in ((SOURCE, N_SOURCE), (TARGET, N_TARGET))
+        ]
+        self.notable = stored(parts[0].unionByName(parts[1]), "notable-rows")
+
+    def counted_rows(self, side: str, wanted: Column | None = None) -> DataFrame:
+        """Rows of ``side``, every copy, with their copy counts, where the counts satisfy ``wanted``."""
+        return self._with_counts(side, self.counts if wanted is None else self.counts.where(wanted))
+
+    def _with_counts(self, side: str, counts: DataFrame) -> DataFrame:
+        """Rows of ``side``, every copy, whose key is in ``counts``."""
+        keys = self.identity.key_names()
+        found = counts.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_found"))
+        hot = counts.where(F.col(N_SOURCE) + F.col(N_TARGET) >= self.hot_copies)
+        hot = hot.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_hot"))
+        rows = self._join(self.identity.with_key(self.sides[side]), F.broadcast(hot))
+        spread = F.when(F.col("__twr_hot").isNull(), F.col(_HASH)).otherwise(F.monotonically_increasing_id())
+        rows = self._join(rows.withColumn(_HASH, spread), found)
+        counted = rows.withColumn("__twr_found", F.coalesce("__twr_hot", "__twr_found")).where("__twr_found is not null")
+        return counted.select(*[F.col(_q(c)) for c in self.identity.columns], f"__twr_found.{N_SOURCE}", f"__twr_found.{N_TARGET}")
+
+    def _join(self, rows: DataFrame, found: DataFrame) -> DataFrame:
+        """Left join on the row key. Digests are never NULL; other keys need NULL-safe equality."""
+        keys = self.identity.key_names()
+        if self.identity.equality == "text" and not self.identity.within:
+            return rows.join(found, keys, "left")
+        return null_safe_join(rows, found, keys, "left")
+
+    def _rows(self, side: str, wanted: Column) -> DataFrame:
+        if self.notable is not None:
+            rows = self.notable.where((F.col(SIDE) == side) & wanted)
+        else:
+            rows = self.counted_rows(side, wanted)
+        return rows.select(*[F.col(_q(c)) for c in self.identity.columns])
 
     def source_unmatched(self) -> DataFrame:
         """Source rows, every copy, with no equal target row."""
-        return self._rows((F.col(SIDE) == SOURCE) & (F.col(N_TARGET) == 0))
+        return self._rows(SOURCE, F.col(N_TARGET) == 0)
 
     def target_unmatched(self) -> DataFrame:
         """Target rows, every copy, with no equal source row."""
-        return self._rows((F.col(SIDE) == TARGET) & (F.col(N_SOURCE) == 0))
+        return self._rows(TARGET, F.col(N_SOURCE) == 0)
 
     def matched_rows(self) -> DataFrame:
         """Source rows, every copy, with an equal target row; target copies do not multiply."""
-        return self._rows((F.col(SIDE) == SOURCE) & (F.col(N_TARGET) > 0))
+        return self.identity.drop_key(self.counted_rows(SOURCE, (F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0)))
 
     def matched_sample(self, n: int = 1000) -> DataFrame:
-        """At most ``n`` matched source rows (per group of ``within``), first in column order.
+        """At most ``n`` matched source rows (per group of ``within``).
 
-        Without groups this is planned as a top-k: each task keeps its best ``n``
-        rows, so only ``n x tasks`` rows reach the final merge. With groups, rows
-        are first ranked inside (group, salt) buckets, so a group holding a large
-        share of all rows is spread over many tasks, and only the best ``n`` of each
-        bucket take part in the final per-group ranking.
+        ``n`` matched row keys are picked by their hash, which takes no sorting of
+        rows, and only rows with these keys are read back.
         """
-        cols = [F.col(_q(c)).asc_nulls_first() for c in self.identity.columns]
-        matched = self.matched_rows()
-        if not self.identity.within:
-            return matched.orderBy(*cols).limit(n)
-        return top_per_group(matched, list(self.identity.within), cols, n)
+        identity = self.identity
+        matched = self.counts.where((F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0))
+        if not identity.within:
+            return identity.drop_key(self._with_counts(SOURCE, matched.orderBy(_HASH).limit(n))).limit(n)
+        groups = list(identity.within)
+        if identity.equality == "text":
+            group_keys = identity.key_names()[: len(groups)]
+        else:
+            group_keys = [f"{_KEY}{identity.columns.index(g)}" for g in groups]
+        found = self._with_counts(SOURCE, top_per_group(matched, group_keys, [F.col(_HASH)], n))
+        by_hash = [F.xxhash64(*[F.col(_q(c)) for c in identity.columns])]
+        return top_per_group(identity.drop_key(found), groups, by_hash, n)
 
     def duplicates_in_source(self) -> DataFrame:
         """Every copy of each source row that occurs at least twice in the source."""
-        return self._rows((F.col(SIDE) == SOURCE) & (F.col(N_SOURCE) > 1))
+        return self._rows(SOURCE, F.col(N_SOURCE) > 1)
 
     def duplicates_in_target(self) -> DataFrame:
         """Every copy of each target row that occurs at least twice in the target."""
-        return self._rows((F.col(SIDE) == TARGET) & (F.col(N_TARGET) > 1))
+        return self._rows(TARGET, F.col(N_TARGET) > 1)
 
     def unmatched(self) -> DataFrame:
         """Unmatched rows of both sides with ``side`` and the row columns."""
-        cond = ((F.col(SIDE) == SOURCE) & (F.col(N_TARGET) == 0)) | ((F.col(SIDE) == TARGET) & (F.col(N_SOURCE) == 0))
-        return self.flagged.where(cond).select(SIDE, *[F.col(_q(c)) for c in self.identity.columns])
+        tagged = [
+            rows.select(F.lit(side).alias(SIDE), "*")
+            for side, rows in ((SOURCE, self.source_unmatched()), (TARGET, self.target_unmatched()))
+        ]
+        return tagged[0].unionByName(tagged[1])
 
 
 def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int, salts: int = 64) -> DataFrame:
@@ -237,8 +279,3 @@ def text_equality_collisions(source: DataFrame, target: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_variants"))
         .where(F.col("n_variants") >= 2)
     )
-
-
-def with_row_text(df: DataFrame) -> DataFrame:
-    """``df`` plus its row text, for callers that group or join on it themselves."""
-    return df.withColumn(ROW_TEXT, row_text(df))

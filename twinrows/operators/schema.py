@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinrows.functions.casting import convert, raw_text
-from twinrows.functions.text import type_name
+from twinrows.functions.text import type_name, value_pieces
 
 _NAME_DIFF_SCHEMA = T.StructType([T.StructField("column", T.StringType()), T.StructField("side", T.StringType())])
 _DRIFT_SCHEMA = T.StructType(
@@ -91,6 +91,33 @@ def align_types(source: DataFrame, target: DataFrame, check_names: bool = True)
     )
 
 
+def by_position(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The target's leading columns under the source's names and types, whatever they are called there."""
+    places = [f"__twr_{n}" for n in range(len(target.columns))]
+    placed = target.toDF(*places)
+    fields = zip(places, target.schema.fields, source.schema.fields, strict=False)
+    return placed.select(*[convert(F.col(p), had.dataType, want.dataType).alias(want.name) for p, had, want in fields])
+
+
+def load_if_all_convert(source: DataFrame, target: DataFrame, out: str) -> DataFrame:
+    """Write ``target`` under the source's column types to ``out``, but only if every value converts.
+
+    Judged are the columns that both tables have under one name with different types;
+    other columns are written as they are. One row per judged column: (column,
+    n_values, n_failed, loaded). If any value fails, nothing is written.
+    """
+    drifted = drifted_columns(source, target)
+    converted = {name: convert(F.col(_q(name)), had, goal) for name, goal, had in drifted}
+    sums = [F.count(_q(name)).alias(f"v{n}") for n, name in enumerate(converted)]
+    sums += [F.count_if(F.col(_q(name)).isNotNull() & new.isNull()).alias(f"f{n}") for n, (name, new) in enumerate(converted.items())]
+    found = target.agg(*sums).first() if sums else {}
+    loaded = not any(found[f"f{n}"] for n in range(len(converted)))
+    if loaded:
+        target.select(*[converted.get(c, F.col(_q(c))).alias(c) for c in target.columns]).write.parquet(out)
+    rows = [(name, found[f"v{n}"], found[f"f{n}"], loaded) for n, name in enumerate(converted)]
+    return source.sparkSession.createDataFrame(rows, "column string, n_values long, n_failed long, loaded boolean")
+
+
 def cast_failures(source: DataFrame, target: DataFrame, label: str) -> DataFrame:
     """Target cells whose non-NULL value does not take the source type.
 
@@ -122,3 +149,21 @@ def row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_source")).alias("n_target"),
     )
     return counts.select("n_source", "n_target", (F.col("n_source") - F.col("n_target")).alias("difference"))
+
+
+def column_profile(table: DataFrame, prefix: str) -> DataFrame:
+    """Per column: NULLs, distinct values, and the smallest and largest value as text.
+
+    Values compare in their own type. Distinct values are combined in every task
+    before they are shuffled.
+    """
+    sums, entries = [], []
+    for n, f in enumerate(table.schema.fields):
+        c = F.col(_q(f.name))
+        # A distinct count skips NULLs of one column, also if the column holds lists.
+        sums += [F.count_if(c.isNull()).alias(f"n{n}"), F.count_distinct(c).alias(f"d{n}"), F.min(c).alias(f"a{n}"), F.max(c).alias(f"z{n}")]
+        shown = [F.when(F.col(end).isNotNull(), F.concat_ws(",", value_pieces(F.col(end), f.dataType))) for end in (f"a{n}", f"z{n}")]
+        values = F.col(f"n{n}"), F.col(f"d{n}"), *shown
+        named = [v.alias(f"{prefix}{what}") for v, what in zip(values, ("nulls", "distinct", "min", "max"), strict=True)]
+        entries.append(F.struct(F.lit(f.name).alias("column"), *named))
+    return table.agg(*sums).select(F.inline(F.array(*entries)))

@@ -25,7 +25,6 @@ buckets it must meet, so every pair is produced exactly once, in one of
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -82,10 +81,6 @@ def reaches(shared: Column, union: Column, t: Fraction) -> Column:
     return shared * t.denominator >= union * t.numerator
 
 
-def below(shared: Column, union: Column, t: Fraction) -> Column:
-    return ~reaches(shared, union, t) if t > 0 else F.lit(False)
-
-
 def score(shared: Column, union: Column) -> Column:
     return F.coalesce(F.try_divide(shared.cast("double"), union.cast("double")), F.lit(0.0))
 
@@ -258,10 +253,3 @@ def self_similar_pairs(sets: DataFrame, threshold=Fraction(1, 2)) -> DataFrame:
         "union",
         "score",
     )
-
-
-def tiles_for(pairs: int, budget: int = PAIRS_PER_TASK) -> tuple[int, int]:
-    """Tile counts ``(a, b)`` the join uses for a token with ``pairs`` candidate pairs."""
-    tiles = max(1, math.ceil(pairs / budget))
-    a = math.ceil(math.sqrt(tiles))
-    return a, math.ceil(tiles / a)

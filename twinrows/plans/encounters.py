@@ -64,6 +64,14 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return schema.row_counts(source, target)
 
 
+def column_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of both extracts: NULLs, distinct values and range, to spot a faulty load early."""
+    source, target = aligned_pair(spark, folder)
+    return schema.column_profile(source, "source_").join(schema.column_profile(target, "target_"), "column").select(
+        "column", *[f"{side}_{what}" for what in ("nulls", "distinct", "min", "max") for side in ("source", "target")]
+    )
+
+
 # Exact matching ------------------------------------------------------------------
 
 
@@ -136,9 +144,10 @@ def unmatched_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_rate_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Per source facility: rows, rows with an identical target row, and their share."""
-    flagged = comparison(spark, folder).flagged.where(F.col(exact.SIDE) == exact.SOURCE)
     return (
-        flagged.groupBy("facility_code")
+        comparison(spark, folder)
+        .counted_rows(exact.SOURCE)
+        .groupBy("facility_code")
         .agg(
             F.count(F.lit(1)).alias("n_source"),
             F.count_if(F.col(exact.N_TARGET) > 0).alias("n_matched"),
@@ -313,23 +322,21 @@ def mispaired_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def residual_edges(spark: SparkSession, folder: str) -> DataFrame:
     """(source_ordinal, target_ordinal, score) for similar pairs of residual rows."""
+    return edges_between(*ranked_residual(spark, folder))
+
+
+def edges_between(found, ranked: DataFrame) -> DataFrame:
+    """The similar pairs that ``found`` holds, between rows of the ranked residual."""
     from twinrows.functions.text import identifier
-    from twinrows.operators.exact import SIDE, SOURCE, TARGET
 
-    found, ranked = ranked_residual(spark, folder)
     with_ident = ranked.withColumn("identifier", identifier(ranked, found.columns))
-    src = with_ident.where(F.col(SIDE) == SOURCE).select(
-        F.col("ordinal").alias("source_ordinal"), F.col("identifier").alias("source_identifier")
-    )
-    tgt = with_ident.where(F.col(SIDE) == TARGET).select(
-        F.col("ordinal").alias("target_ordinal"), F.col("identifier").alias("target_identifier")
-    )
-    return (
-        found.similar_pairs()
-        .join(src, "source_identifier")
-        .join(tgt, "target_identifier")
-        .select("source_ordinal", "target_ordinal", "score")
-    )
+    edges = found.similar_pairs()
+    for side in (exact.SOURCE, exact.TARGET):
+        rows = with_ident.where(F.col(exact.SIDE) == side)
+        edges = edges.join(
+            rows.select(F.col("ordinal").alias(f"{side}_ordinal"), F.col("identifier").alias(f"{side}_identifier")), f"{side}_identifier"
+        )
+    return edges.select("source_ordinal", "target_ordinal", "score")
 
 
 def best_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +353,29 @@ def one_to_one_matching(spark: SparkSession, folder: str) -> DataFrame:
     return greedy_matching(residual_edges(spark, folder))
 
 
+def consolidated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of either extract once, edited ones in their latest version.
+
+    ``origin`` is ``both`` for rows that both extracts have, else the side whose row
+    was taken. Values of two rows are never mixed.
+    """
+    from twinrows.operators.matching import greedy_matching
+
+    found, ranked = ranked_residual(spark, folder)
+    row = F.struct(*found.columns)
+    matches = greedy_matching(edges_between(found, ranked)).drop("score")
+    for side in (exact.SOURCE, exact.TARGET):
+        rows = ranked.where(F.col(exact.SIDE) == side).select(F.col("ordinal").alias(f"{side}_ordinal"), row.alias(side))
+        matches = matches.join(rows, f"{side}_ordinal", "full")
+    newer = F.col("source").isNull() | F.coalesce(F.col("target.updated_at") > F.col("source.updated_at"), F.lit(False))
+    edited = matches.select(
+        F.when(newer, exact.TARGET).otherwise(exact.SOURCE).alias("origin"), F.when(newer, F.col("target")).otherwise(F.col("source")).alias("row")
+    ).select("origin", "row.*")
+    both = comparison(spark, folder).matched_rows().distinct().select(F.lit("both").alias("origin"), "*")
+    alone = found.exclusive_rows().distinct().withColumnRenamed(exact.SIDE, "origin")
+    return both.unionByName(edited).unionByName(alone)
+
+
 # Whole reconciliation -----------------------------------------------------------------
 
 
@@ -378,12 +408,7 @@ def reconcile_bag_residual(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     """The report formed separately within each facility; per facility and section, the row count."""
-    from twinrows.plans.report import Reconciliation, group_manifest
-    source, target = encounter_pair(spark, folder)
-    out = scratch_path(spark, "reconcile-by-facility")
-    job = Reconciliation(source, target, within=["facility_code"])
-    job.write(out)
-    return group_manifest(spark, job.written_run, ["facility_code"], job.written_schemas)
+    return run_reconciliation(spark, folder, within=["facility_code"]).select("facility_code", "section", "n_rows")
 
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks over the source and target lab-result extracts."""
+"""Jobs over the source and target lab-result extracts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrows.operators import schema
-from twinrows.sources.tables import SOURCE_RECORDS, TARGET_RECORDS, lab_pair, read_table
+from twinrows.operators.pairing import column_change_counts
+from twinrows.plans.report import Reconciliation
+from twinrows.session import scratch_path
+from twinrows.sources.tables import LAB_RESULTS_TARGET, SOURCE_RECORDS, TARGET_RECORDS, encounter_pair, lab_pair, read_table
 
 
 def column_name_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +24,35 @@ def lab_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     return schema.type_drift(source, target)
 
 
+def lab_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The six-section report of the two lab extracts, once their columns agree; each section's row count."""
+    source, target = lab_pair(spark, folder)
+    agreed = target.drop("feed_name").withColumnRenamed("units", "unit")
+    return Reconciliation(source, agreed).write(out or scratch_path(spark, "lab-report"))
+
+
+def reconcile_by_position(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the report with columns matched by position, and count per position the pairs that differ there."""
+    source, target = lab_pair(spark, folder)
+    job = Reconciliation(source, schema.by_position(source, target))
+    job.write(out or scratch_path(spark, "positional-report"))
+    names = [(n + 1, s, t) for n, (s, t) in enumerate(zip(source.columns, target.columns, strict=False))]
+    places = spark.createDataFrame(names, "position int, source_column string, target_column string")
+    counts = column_change_counts(job.pairs()).withColumnRenamed("column", "source_column")
+    return places.join(counts, "source_column").select("position", "source_column", "target_column", "n_changed")
+
+
+def strict_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load each target extract under its source's types if all its values convert; show what stopped the others."""
+    out = out or scratch_path(spark, "strict-load")
+    pairs = {TARGET_RECORDS: encounter_pair(spark, folder), LAB_RESULTS_TARGET: lab_pair(spark, folder)}
+    loads = [
+        schema.load_if_all_convert(source, target, f"{out}/{name}").select(F.lit(name).alias("target_table"), "*")
+        for name, (source, target) in pairs.items()
+    ]
+    return loads[0].unionByName(loads[1])
+
+
 def orphan_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     """Lab results of both sides whose encounter is missing from their own side's extract."""
     found = []

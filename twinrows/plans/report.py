@@ -10,7 +10,7 @@ Sections, in report order:
 6. ``duplicates_in_target`` - every copy of rows repeated within the target.
 
 The job aligns the target to the source's types, runs the exact comparison
-once (one grouped count over both sides, joined back), runs the similarity join
+once (one grouped count over both sides, of which unmatched and repeated rows are kept), runs the similarity join
 only on unmatched rows, ranks and pairs the edited rows, and writes every
 section to its own folder, replacing any earlier run. Only schemas and counts
 reach the driver.
@@ -21,11 +21,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinrows.functions.joins import null_safe_join
 from twinrows.operators import exact, pairing, schema
 from twinrows.operators.classify import SimilarityClassification
 
@@ -40,6 +39,8 @@ SECTIONS = (
 NO_RECORDS = "No records"
 MANIFEST = "manifest"
 RUNS = "runs"
+GROUPS = "groups"
+FOLDER_OF = "of_"
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("section", T.StringType()),
@@ -82,8 +83,7 @@ class Reconciliation:
         self.target = schema.align_types(source, target, check_names)
         self.within = list(within)
         self.exact = exact.ExactComparison(source, self.target, equality, self.within)
-        # Every section reads the flagged rows; keep them instead of recomputing.
-        self.exact.flagged = self.exact.flagged.persist()
+        self.exact.settle()
         self.similarity = SimilarityClassification(self.exact, threshold)
         rows = self.similarity.residual_distinct() if residual == "distinct" else self.similarity.residual_bag()
         self.columns = list(source.columns)
@@ -94,9 +94,12 @@ class Reconciliation:
         """Fail, stating both counts, when the edited rows of the sides differ in number."""
         pairing.require_balanced(self.ranked, within=self.within)
 
+    def pairs(self) -> DataFrame:
+        """The edited rows of both sides, paired by rank."""
+        return pairing.positional_pairs(self.ranked, self.columns, self.within)
+
     def mismatched(self) -> DataFrame:
-        pairs = pairing.positional_pairs(self.ranked, self.columns, self.within)
-        diff = pairing.cell_diff(pairs)
+        diff = pairing.cell_diff(self.pairs())
         return diff.select(pairing.ORDINAL, *[F.col(pairing._q(c)) for c in self.columns])
 
     def sections(self) -> dict[str, DataFrame]:
@@ -117,39 +120,53 @@ class Reconciliation:
         section and the manifest, written last; nothing already under ``path`` is
         changed or removed. The newest run with a manifest is the current report
         (:func:`current_run`), so a rerun after a stop replaces every section at
-        once and never appends to an earlier run. With group columns, each section
-        is partitioned by them, giving every group its own folder.
+        once and never appends to an earlier run. With group columns, every group
+        has its own folder below ``groups``, which holds its sections, and the
+        manifest counts each group's sections.
         """
-        self.check_balanced()
-        spark = self.source.sparkSession
-        run = new_run_folder(path)
+        try:
+            self.check_balanced()
+            self.written_run = new_run_folder(path)
+            manifest = self._write_groups(fmt) if self.within else self._write_sections(fmt)
+            manifest.write.mode("errorifexists").parquet(f"{self.written_run}/{MANIFEST}")
+        finally:
+            self.release()
+        return self.source.sparkSession.read.parquet(f"{self.written_run}/{MANIFEST}")
+
+    def _write_sections(self, fmt: str) -> DataFrame:
         sections = self.sections()
         schemas = {}
         for name, _ in SECTIONS:
-            section = sections[name]
-            if fmt == "csv":
-                section = _flat_for_csv(section)
+            section = _flat_for_csv(sections[name]) if fmt == "csv" else sections[name]
             schemas[name] = section.schema
-            writer = section.write.mode("errorifexists")
-            if self.within:
-                writer = writer.partitionBy(*self.within)
+            writer = section.write.mode("errorifexists").format(fmt)
             if fmt == "csv":
-                writer.options(header=True, escape='"', **KEEP_BLANKS).csv(f"{run}/{name}")
-            else:
-                writer.format(fmt).save(f"{run}/{name}")
-        manifest = written_manifest(spark, run, fmt, schemas)
-        manifest.write.mode("errorifexists").format("parquet").save(f"{run}/{MANIFEST}")
-        self.written_schemas = schemas
-        self.written_run = run
-        self.release()
-        return spark.read.parquet(f"{run}/{MANIFEST}")
+                writer = writer.options(header=True, escape='"', **KEEP_BLANKS)
+            writer.save(f"{self.written_run}/{name}")
+        return written_manifest(self.source.sparkSession, self.written_run, fmt, schemas)
+
+    def _write_groups(self, fmt: str) -> DataFrame:
+        if fmt == "csv":
+            raise ValueError("a report with group columns needs a format with typed columns, such as parquet")
+        folder = f"{self.written_run}/{GROUPS}"
+        marks = {f"{FOLDER_OF}{name}": _folder_name(F.col(pairing._q(name))) for name in self.within}
+        for name, section in self.sections().items():
+            marked = section.withColumns(marks).withColumn("section", F.lit(name))
+            # Sections of one group share its folder, so each one is added to the folders of this run.
+            marked.write.mode("append").format(fmt).partitionBy(*marks, "section").save(folder)
+        types = {f.name: f.dataType for f in self.source.schema.fields if f.name in self.within}
+        return group_manifest(self.source.sparkSession, folder, types, fmt)
 
     def release(self) -> None:
         """Drop cached intermediates; the written sections stay."""
-        self.exact.flagged.unpersist()
         self.similarity.release()
 
 
+def _folder_name(value: Column) -> Column:
+    """A group value as text for a folder's name, where missing and empty values stay apart."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("missing"))
+
+
 def new_run_folder(path: str) -> str:
     """A new run folder under ``path``; names sort by start time."""
     import time
@@ -212,22 +229,20 @@ def written_manifest(spark, path: str, fmt: str = "parquet", schemas: dict | Non
     )
 
 
-def group_manifest(spark, path: str, within: Sequence[str], schemas: dict | None = None) -> DataFrame:
-    """(group..., section, n_rows) for a report written with group columns.
+def group_manifest(spark, folder: str, within: dict[str, T.DataType], fmt: str = "parquet") -> DataFrame:
+    """(group..., section, position, n_rows, note), counted from the folders of all groups.
 
-    Every group found in any section gets all six sections, zero when empty.
+    Every group found in any section gets all six sections. Only folder names and
+    row counts are read. An empty ``folder`` gives an empty manifest.
     """
-    parts = []
-    for name, _ in SECTIONS:
-        reader = spark.read.schema(schemas[name]) if schemas else spark.read
-        df = reader.parquet(f"{path}/{name}")
-        parts.append(df.groupBy(*within).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("section", F.lit(name)))
-    counts = parts[0]
-    for more in parts[1:]:
-        counts = counts.unionByName(more)
-    groups = counts.select(*within).distinct()
-    names = F.explode(F.array(*[F.lit(n) for n, _ in SECTIONS])).alias("section")
-    grid = groups.select(*within, names)
-    return null_safe_join(grid, counts, [*within, "section"], "left").select(
-        *within, "section", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
-    )
+    names = T.StructType([T.StructField(f"{FOLDER_OF}{name}", T.StringType()) for name in within])
+    rows = spark.read.schema(names.add("section", T.StringType())).format(fmt).load(folder)
+    values = [
+        F.when(F.col(f"{FOLDER_OF}{name}") != "missing", F.expr(f"substr(`{FOLDER_OF}{name}`, 2)")).cast(kind).alias(name)
+        for name, kind in within.items()
+    ]
+    per_section = [F.count_if(F.col("section") == name).alias(name) for name, _ in SECTIONS]
+    counts = rows.groupBy(*[f"{FOLDER_OF}{name}" for name in within]).agg(*per_section).select(*values, *[name for name, _ in SECTIONS])
+    entries = [F.struct(F.lit(name).alias("section"), F.lit(at).alias("position"), F.col(name).alias("n_rows")) for name, at in SECTIONS]
+    listed = counts.select(*within, F.inline(F.array(*entries)))
+    return listed.withColumn("note", F.when(F.col("n_rows") == 0, F.lit(NO_RECORDS)))
