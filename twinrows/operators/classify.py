@@ -20,6 +20,8 @@ from twinrows.operators.exact import SIDE, SOURCE, TARGET, ExactComparison
 from twinrows.operators.similarity import IDENT, SET_ID, SIDE_NO, TokenIndex, as_fraction, token_sets
 
 SIMILAR = "__twr_similar"
+#: Falling thresholds of the search for best scores; each leaves fewer rows for the next.
+STAGES = tuple(Fraction(1, k) for k in (2, 4, 10)) + (Fraction(0),)
 
 
 def _q(name: str) -> str:
@@ -39,7 +41,7 @@ class SimilarityClassification:
             self.unmatched = self.unmatched.persist()
         src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
         tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
-        self.index = TokenIndex.build(src_sets, tgt_sets, self.within, cache=cache)
+        self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
         self.pairs = self.index.verified_pairs(self.threshold)
         if cache:
             self.pairs = self.pairs.persist()
@@ -61,7 +63,7 @@ class SimilarityClassification:
 
     def release(self) -> None:
         """Drop the cached intermediates once every result has been written."""
-        for df in (self.unmatched, self.pairs, self.classified, self.index.ranked):
+        for df in (self.unmatched, self.pairs, self.classified):
             df.unpersist()
 
     def _cols(self):
@@ -91,7 +93,7 @@ class SimilarityClassification:
         """Similar unmatched rows of both sides, once each (NULL equals NULL), tagged by side."""
         return self.residual_bag().distinct()
 
-    def best_scores(self, stages=(Fraction(1, 2), Fraction(1, 4), Fraction(1, 10), Fraction(0))) -> DataFrame:
+    def best_scores(self, stages=STAGES) -> DataFrame:
         """Per side and distinct unmatched identifier: the best score against the other side.
 
         Returns (side, identifier, best_shared, best_union, best_score); with a final
@@ -113,7 +115,7 @@ class SimilarityClassification:
         threshold only; a row with no partner there is below every threshold.
         """
         levels = [Fraction(k, steps) for k in range(1, steps + 1)]
-        stages = sorted({Fraction(1, 2), Fraction(1, 4), levels[0]}, reverse=True)
+        stages = sorted({*[s for s in STAGES if s > levels[0]], levels[0]}, reverse=True)
         best = self.best_scores(stages)
         rows = self.unmatched.select(SIDE, IDENT).join(best, [SIDE, IDENT], "left")
         aggs = []

@@ -12,7 +12,8 @@ filtering; Chaudhuri et al. 2006, Bayardo et al. 2007, Vernica et al. 2010):
 3. A set of ``n`` tokens keeps its first ``n - ceil(t * n) + 1`` tokens, its
    prefix. Two sets scoring at least ``t`` always share a prefix token.
 4. Equi-join the prefixes on the token, keep pairs whose sizes allow the
-   threshold (``t * max(n1, n2) <= min(n1, n2)``), and de-duplicate.
+   threshold (``t * max(n1, n2) <= min(n1, n2)``) and whose tokens from the
+   shared one on could still reach it, and de-duplicate.
 5. Verify each candidate exactly with ``array_intersect``.
 
 No pair is lost: the filter is exact, and frequent tokens are never dropped.
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinrows.functions.text import identifier, tokens
-from twinrows.session import materialize
+from twinrows.session import materialize, stored
 
 IDENT = "identifier"
 TOKENS = "tokens"
@@ -100,7 +101,7 @@ class TokenIndex:
     within: tuple[str, ...] = ()
 
     @staticmethod
-    def build(left_sets: DataFrame, right_sets: DataFrame | None = None, within=(), cache: bool = True) -> "TokenIndex":
+    def build(left_sets: DataFrame, right_sets: DataFrame | None = None, within=()) -> "TokenIndex":
         groups = [F.col(_q(w)) for w in within]
         sides = left_sets.select(F.lit(0).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE)
         if right_sets is not None:
@@ -114,7 +115,7 @@ class TokenIndex:
         )
         order = Window.partitionBy(SIDE_NO, SET_ID).orderBy("cnt", "token")
         ranked = exploded.join(freq, "token").withColumn("rn", F.row_number().over(order))
-        return TokenIndex(sets, ranked.persist() if cache else ranked, right_sets is not None, tuple(within))
+        return TokenIndex(sets, stored(ranked, "token-index"), right_sets is not None, tuple(within))
 
     def _prefixes(self, side_no: int, t: Fraction, sids: DataFrame | None) -> DataFrame:
         rows = self.ranked.where((F.col(SIDE_NO) == side_no) & (F.col("rn") <= prefix_length(F.col(SIZE), t)))
@@ -141,6 +142,7 @@ class TokenIndex:
             *wl,
             F.col(SET_ID).alias("sid_l"),
             F.col(SIZE).alias("n_l"),
+            (F.col(SIZE) - F.col("rn")).alias("after_l"),
             F.pmod(F.col(SET_ID), a).cast("int").alias("ti"),
             F.explode(F.sequence(F.lit(0), b - 1)).alias("tj"),
         )
@@ -149,6 +151,7 @@ class TokenIndex:
             *wr,
             F.col(SET_ID).alias("sid_r"),
             F.col(SIZE).alias("n_r"),
+            (F.col(SIZE) - F.col("rn")).alias("after_r"),
             F.explode(F.sequence(F.lit(0), a - 1)).alias("ti"),
             F.pmod(F.col(SET_ID), b).cast("int").alias("tj"),
         )
@@ -158,6 +161,9 @@ class TokenIndex:
         if t > 0:
             lo, hi = F.least(left.n_l, right.n_r), F.greatest(left.n_l, right.n_r)
             cond = cond & (lo * t.denominator >= hi * t.numerator)
+            # Holds for a similar pair at the first token it shares: no more than these can follow.
+            most = F.least(left.after_l, right.after_r) + 1
+            cond = cond & (most * (t.numerator + t.denominator) >= (left.n_l + right.n_r) * t.numerator)
         if not self.two_sided:
             cond = cond & (left.sid_l < right.sid_r)
         return left.join(right, cond).select("sid_l", "sid_r").distinct()
