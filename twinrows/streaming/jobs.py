@@ -28,10 +28,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinrows.functions.text import row_text
 from twinrows.operators import exact, schema
-from twinrows.session import scratch_path
+from twinrows.session import scratch_path, stored
 from twinrows.sources.tables import SOURCE_RECORDS, TARGET_RECORDS, read_table, table_path
 
 ROW_TEXT = "row_text"
@@ -78,22 +79,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_batches(spark: SparkSession, out: str) -> dict[int, str]:
-    """Per batch id, the first fully committed attempt folder under ``out``."""
+def committed_attempt(spark: SparkSession, batch: str) -> str | None:
+    """The first fully committed attempt folder of a micro-batch's folder."""
+    fs, root = _fs(spark, batch)
+    if not fs.exists(root):
+        return None
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(root) if a.isDirectory())
+    return next((a for a in attempts if fs.exists(_fs(spark, f"{a}/_SUCCESS")[1])), None)
+
+
+def complete_batches(spark: SparkSession, out: str) -> list[str]:
+    """A fully committed attempt folder of every micro-batch under ``out``."""
     fs, root = _fs(spark, out)
-    done: dict[int, str] = {}
     if not fs.exists(root):
-        return done
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith(f"{BATCH}=")):
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
-        for attempt in attempts:
-            if fs.exists(_fs(spark, f"{attempt}/_SUCCESS")[1]):
-                done[int(name.split("=", 1)[1])] = attempt
-                break
-    return done
+        return []
+    batches = [b.getPath() for b in fs.listStatus(root) if b.isDirectory() and b.getPath().getName().startswith(f"{BATCH}=")]
+    return [a for a in (committed_attempt(spark, b.toString()) for b in batches) if a]
 
 
 def _batch_writer(spark: SparkSession, out: str):
@@ -105,7 +106,7 @@ def _batch_writer(spark: SparkSession, out: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in complete_batches(spark, out):
+        if committed_attempt(spark, f"{out}/{BATCH}={batch_id}"):
             return
         batch.write.parquet(f"{out}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}")
 
@@ -114,14 +115,12 @@ def _batch_writer(spark: SparkSession, out: str):
 
 def read_batches(spark: SparkSession, out: str, like: DataFrame) -> DataFrame:
     """All committed micro-batches under ``out``, with their ``batch_id``."""
+    fields = T.StructType([*like.schema.fields, T.StructField(BATCH, T.IntegerType())])
     done = complete_batches(spark, out)
     if not done:
-        return like.sparkSession.createDataFrame([], like.schema).withColumn(BATCH, F.lit(0).cast("int")).where(F.lit(False))
-    parts = [spark.read.schema(like.schema).parquet(path).withColumn(BATCH, F.lit(b)) for b, path in sorted(done.items())]
-    result = parts[0]
-    for more in parts[1:]:
-        result = result.unionByName(more)
-    return result
+        return spark.createDataFrame([], fields)
+    # One scan over all folders, so the plan stays the same however many batches there are.
+    return spark.read.schema(fields).option("basePath", out).parquet(*done).select(*fields.names)
 
 
 def latest_counts(spark: SparkSession, out: str, key: str, like: DataFrame) -> DataFrame:
@@ -136,10 +135,11 @@ def latest_counts(spark: SparkSession, out: str, key: str, like: DataFrame) -> D
 
 def unmatched_against(stream: DataFrame, fixed: DataFrame, how: str) -> DataFrame:
     """Stream rows with (``left_semi``) or without (``left_anti``) an equal row in ``fixed``."""
-    key = "__twr_text"
-    texts = fixed.select(row_text(fixed).alias(key)).distinct()
-    keyed = stream.withColumn(key, row_text(stream))
-    return keyed.join(texts, key, how).drop(key)
+    digest = exact.text_digest(row_text(fixed))
+    # Written once, so each micro-batch reads 40 bytes per distinct row instead of the table.
+    known = stored(fixed.select(*digest).distinct(), "known-rows")
+    keyed = stream.select("*", *exact.text_digest(row_text(stream)))
+    return keyed.join(known, known.columns, how).drop(*known.columns)
 
 
 def stream_target_unmatched(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
