@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from twinrows.operators import sketches
+from twinrows.operators import similarity, sketches
 from twinrows.operators.learning import fit_threshold
 from twinrows.operators.similarity import similar_pairs
 from twinrows.sources.csv import read_csv
@@ -63,6 +63,15 @@ def test_minhash_pairs_are_correct_and_recall_strong_pairs(spark):
     assert len(strong & set(approx)) >= 0.9 * len(strong)
 
 
+def test_pairs_of_a_hot_bucket_are_found_once_in_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 50)
+    left = {f"L{k}": {"a", "b", "c", "d", "e", "f", f"l{k}"} for k in range(40)}
+    right = {f"R{k}": {"a", "b", "c", "d", "e", "f", f"r{k}"} for k in range(30)}
+    rows = sketches.minhash_pairs(_sets(spark, left), _sets(spark, right)).collect()
+    assert len(rows) == len({r[:2] for r in rows}) >= 0.9 * 40 * 30
+    assert {r.score for r in rows} == {6 / 8}
+
+
 def test_fingerprint_anti_join_misses_nothing(spark):
     a = spark.createDataFrame([("x", 1), ("x", 1), ("y", 2), (None, None)], "s string, n int")
     b = spark.createDataFrame([("x", 1), (None, None)], "s string, n int")

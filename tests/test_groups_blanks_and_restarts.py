@@ -1,8 +1,10 @@
 """Missing groups, blanks at the edges of values, tables matched by position, and jobs that are started again."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_bag
 from twinrows.operators.schema import ColumnNameMismatch
@@ -55,6 +57,19 @@ def test_a_stream_job_continues_in_the_same_folder(spark, workdir, sf_small):
     target.unpersist()
 
 
+def test_a_streamed_report_equals_the_report_of_all_rows(spark, workdir, sf_small, monkeypatch):
+    monkeypatch.setattr(streams, "read_stream", partial(streams.read_stream, files_per_batch=1))
+    source = read_table(spark, sf_small, "source_records").orderBy("encounter_no").limit(60)
+    source.write.parquet(f"{workdir}/t/source_records.parquet")
+    target = source.withColumns({"birth_date": F.col("birth_date").cast("string"), "billed_amount": F.col("billed_amount").cast("string")})
+    edited = target.withColumn("claim_status", F.when(F.hour("admit_ts") < 4, "edited").otherwise(F.col("claim_status")))
+    edited.repartition(4).write.parquet(f"{workdir}/t/target_records.parquet")
+    streamed = streams.stream_reconcile(spark, f"{workdir}/t", f"{workdir}/out").collect()
+    assert as_bag(streamed) == as_bag(encounters.reconcile(spark, f"{workdir}/t").collect())
+    assert len(streams.complete_batches(spark, f"{workdir}/out/arrived")) == 4
+    assert {r.section: r.n_rows for r in streamed}["mismatched"] > 0
+
+
 def test_late_target_rows(spark, sf_small):
     last = max(r[0] for r in read_table(spark, sf_small, "source_records").select("updated_at").collect())
     rows = read_table(spark, sf_small, "target_records").collect()

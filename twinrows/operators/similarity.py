@@ -82,6 +82,13 @@ def reaches(shared: Column, union: Column, t: Fraction) -> Column:
     return shared * t.denominator >= union * t.numerator
 
 
+def tile_counts(pairs: Column) -> tuple[Column, Column]:
+    """Into how many buckets (a, b) to split each side of a key that joins to ``pairs`` pairs."""
+    tiles = F.greatest(F.lit(1), F.ceil(pairs / F.lit(PAIRS_PER_TASK)))
+    a = F.ceil(F.sqrt(tiles)).cast("int")
+    return a, F.ceil(tiles / a).cast("int")
+
+
 def score(shared: Column, union: Column) -> Column:
     return F.coalesce(F.try_divide(shared.cast("double"), union.cast("double")), F.lit(0.0))
 
@@ -132,9 +139,7 @@ class TokenIndex:
             pairs_est = F.col("c0") * F.col("c1")
         else:
             pairs_est = F.col("c0") * (F.col("c0") - 1) / 2
-        tiles = F.greatest(F.lit(1), F.ceil(pairs_est / F.lit(PAIRS_PER_TASK)))
-        a = F.ceil(F.sqrt(tiles)).cast("int")
-        b = F.ceil(tiles / a).cast("int")
+        a, b = tile_counts(pairs_est)
         wl = [F.col(_q(w)).alias(f"__twr_wl{i}") for i, w in enumerate(self.within)]
         wr = [F.col(_q(w)).alias(f"__twr_wr{i}") for i, w in enumerate(self.within)]
         left = left.select(

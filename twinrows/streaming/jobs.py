@@ -182,10 +182,11 @@ def stream_source_missing(spark: SparkSession, folder: str, out: str | None = No
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), read_table(spark, folder, TARGET_RECORDS))
     aligned = schema.align_types(source, raw)
     out = out or scratch_path(spark, "stream-source-missing")
-    drain(_append_files(arrived_texts(aligned), f"{out}/arrived"), f"{out}/checkpoint")
-    arrived = spark.read.parquet(f"{out}/arrived").distinct()
-    keyed = source.withColumn(ROW_TEXT, row_text(source))
-    return keyed.join(arrived, ROW_TEXT, "left_anti").drop(ROW_TEXT)
+    digest = exact.text_digest(row_text(aligned))
+    drain(_append_files(aligned.select(*digest), f"{out}/arrived"), f"{out}/checkpoint")
+    arrived = stored(spark.read.parquet(f"{out}/arrived").distinct(), "arrived-rows")
+    keyed = source.select("*", *exact.text_digest(row_text(source)))
+    return keyed.join(arrived, arrived.columns, "left_anti").drop(*arrived.columns)
 
 
 # Counting jobs ---------------------------------------------------------------------
@@ -247,41 +248,44 @@ def stream_only_in_target(spark: SparkSession, folder: str, out: str | None = No
 
 
 def stream_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The six report sections, rewritten after every micro-batch of arriving target rows.
+    """The six report sections, rewritten as target rows arrive.
 
-    Each batch is first stored under its batch id (replaced on replay), then the
-    report is rebuilt from all stored batches. While the edited rows of the two
-    sides are still unequal in number the previous report stays in place; the
-    job fails, stating both counts, if they are still unequal once everything has
-    arrived.
+    Each batch is first stored under its batch id, and a replayed batch is not
+    stored again. The report is rebuilt from all stored batches after batch 0, 1,
+    2, 4, 8 and so on, and once more when nothing is left to read. The rows double
+    from one rebuild to the next, so all of them together cost about as much as
+    three of the whole table, however many batches there are.
+
+    While the edited rows of the two sides are still unequal in number the previous
+    report stays in place; the job fails, stating both counts, if they are still
+    unequal once everything has arrived.
     """
     from twinrows.operators.pairing import ResidualSizeMismatch
-    from twinrows.plans.report import Reconciliation
+    from twinrows.plans.report import Reconciliation, current_run
 
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw_like = read_table(spark, folder, TARGET_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), raw_like)
     out = out or scratch_path(spark, "stream-reconcile")
-    status: dict[str, object] = {}
-
     store = _batch_writer(spark, f"{out}/arrived")
+    reported = False
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        arrived = read_batches(spark, f"{out}/arrived", raw_like).drop(BATCH)
-        try:
-            Reconciliation(source, arrived).write(f"{out}/report")
-            status["error"] = None
-        except ResidualSizeMismatch as err:
-            status["error"] = err
-
-    drain(raw.writeStream.foreachBatch(rebuild), f"{out}/checkpoint")
-    if not status and complete_batches(spark, f"{out}/arrived"):
-        # Nothing new arrived since the last run, whose report may have been held back.
+    def rebuild() -> None:
         arrived = read_batches(spark, f"{out}/arrived", raw_like).drop(BATCH)
         Reconciliation(source, arrived).write(f"{out}/report")
-    if status.get("error") is not None:
-        raise status["error"]
-    from twinrows.plans.report import current_run
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        nonlocal reported
+        store(batch, batch_id)
+        reported = False
+        if batch_id & (batch_id - 1) == 0:
+            try:
+                rebuild()
+                reported = True
+            except ResidualSizeMismatch:
+                pass  # more rows may still even the sides out
+
+    drain(raw.writeStream.foreachBatch(take), f"{out}/checkpoint")
+    if not reported:
+        rebuild()
     return spark.read.parquet(f"{current_run(spark, f'{out}/report')}/manifest")
