@@ -215,10 +215,14 @@ def _without(text: str | None, dropped: np.ndarray, lines: list[bytes]) -> tuple
 
 
 def drop_common_lines(
-    docs: DataFrame, text: str = "text", common: int = 10, shards: int = 64, most_bytes: int = 64 << 20
+    docs: DataFrame, text: str = "text", common: int = 10, shard_lines: int = 100_000, most_bytes: int = 64 << 20
 ) -> DataFrame:
-    """``docs`` without the lines that at least ``common`` of them contain, and how many lines each had and lost."""
+    """``docs`` without the lines that at least ``common`` of them contain, and how many lines each had and lost.
+
+    Each filter holds about ``shard_lines`` lines, so no task builds a large one.
+    """
     counts = stored(count_lines(docs, text), "line-counts")
+    shards = 1 + counts.where(F.col("n") >= common).count() // shard_lines
     filters = stored(updated_filters(None, None, counts, common, shards), "line-filters")
     found = lookup(counts, filters, common, shards, most_bytes)
     if found is None:
