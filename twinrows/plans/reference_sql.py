@@ -163,11 +163,11 @@ THRESHOLD_SWEEP = BASE + (
 
 SELF_SIMILAR_PAIRS = (
     f"WITH k AS (SELECT DISTINCT {IDENTIFIER} AS ident FROM source_records), "
-    "sets AS (SELECT ident, list_distinct(string_split(ident, '_')) AS tok FROM k), "
-    "p AS (SELECT a.ident AS identifier_a, b.ident AS identifier_b, len(list_intersect(a.tok, b.tok)) AS shared, "
-    "len(a.tok) + len(b.tok) - len(list_intersect(a.tok, b.tok)) AS uni "
-    "FROM sets a JOIN sets b ON a.ident < b.ident) "
-    "SELECT identifier_a, identifier_b, shared / uni AS score FROM p WHERE 2 * shared >= uni"
+    "sets AS (SELECT row_number() OVER (ORDER BY ident) AS id, ident, list_distinct(string_split(ident, '_')) AS tok FROM k), "
+    "one AS (SELECT id, unnest(tok) AS token FROM sets), "
+    "p AS (SELECT a.id AS x, b.id AS y, count(*) AS shared FROM one a JOIN one b ON a.token = b.token AND a.id < b.id GROUP BY ALL) "
+    "SELECT a.ident AS identifier_a, b.ident AS identifier_b, shared / (len(a.tok) + len(b.tok) - shared) AS score "
+    "FROM p JOIN sets a ON a.id = x JOIN sets b ON b.id = y WHERE 2 * shared >= len(a.tok) + len(b.tok) - shared"
 )
 
 _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c, _ in ENCOUNTER_COLUMNS)
@@ -232,6 +232,6 @@ QUERIES: dict[str, str] = {
     "column_change_counts": COLUMN_CHANGE_COUNTS,
 }
 
-# Comparing every pair of source rows grows with the square of the table, so
+# The pairs of rows that share a token grow with the square of the table, so
 # this one is meant for the smallest tables only.
 SMALL_TABLES_ONLY: dict[str, str] = {"self_similar_pairs": SELF_SIMILAR_PAIRS}
