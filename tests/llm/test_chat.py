@@ -9,6 +9,8 @@ TALKS = {
     1: [("system", "Be <kind>."), *[(r, f"{r} {k} " + "word " * (5 * k)) for k in range(12) for r in ("user", "assistant")]],
     2: [("user", r"\b \l </turn>"), ("assistant", "<turn assistant>\n</turn>\n\\"), ("assistant", ""), ("user", "")],
     3: [("assistant", "word " * 500), ("assistant", "short")],
+    4: [("assistant", "alone")],
+    5: [("system", "alone")],
     None: [("user", None), (None, "x")],
 }
 

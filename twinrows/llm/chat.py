@@ -79,7 +79,7 @@ def chat_windows(
     # Positions count from 1. A window starts where the sum since the last start exceeds the room.
     starts = F.expr(f"""
         aggregate(sequence(2, greatest(size(turns), 2)), struct(system as base, array(1) as starts), (s, i) ->
-            if(turns[i - 1].upto - s.base > {budget - budget // 4} - system,
+            if(get(turns, i - 1).upto - s.base > {budget - budget // 4} - system,
                struct(turns[i - 2].upto as base, concat(s.starts, array(i)) as starts), s), s -> s.starts)
     """)
     windows = F.expr(f"""
