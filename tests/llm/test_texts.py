@@ -130,6 +130,7 @@ def test_packing_keeps_every_token_once(spark, odd, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     random.seed(6)
     texts = [None, "", " lead", "two  blanks \n\n x ", "it's\tend ", "é" * 50, "x" + " " * 6000 + "y"]
+    texts += ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n\nthree <|endoftext", "a <|endoftext|>" + " " * 6000 + "b"]
     texts += [" ".join(random.choice(["the", "blue", "ox.", "'s"]) for _ in range(random.randint(1, 300))) for _ in range(150)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.pack(frame, size=128, most_open=5).collect()

@@ -19,6 +19,7 @@ are read.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -38,24 +39,45 @@ PIECES = "id long, start long, length long, tokens binary, doc_tokens long, sequ
 
 
 @cache
-def tokenizer(ranks: bytes) -> Tokenizer:
-    return Tokenizer(ranks)
+def tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> Tokenizer:
+    return Tokenizer(ranks, dict(added))
+
+
+def added_tokens(path: str) -> tuple[tuple[str, int], ...]:
+    """Name and id of each token that a tokenizer's JSON file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        listed = json.load(file)["added_tokens"]
+    for token in listed:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} has matching rules that are not supported")
+    return tuple((token["content"], token["id"]) for token in listed)
 
 
 class Tokenizer:
-    """A byte-level BPE tokenizer from the contents of a rank file; special tokens' names are ordinary text.
+    """A byte-level BPE tokenizer from the contents of a rank file and the ids of added tokens.
+
+    An added token's name gets its id wherever it stands in a text; the parts
+    between are encoded as texts of their own.
 
     A single space between two words always starts a new piece, so words are
     encoded one by one and remembered. Texts with other runs of blanks are encoded whole.
     """
 
-    def __init__(self, ranks: bytes, most_words: int = 250_000):
+    def __init__(self, ranks: bytes, added: dict[str, int], most_words: int = 250_000):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.texts = tiktoken.Encoding("texts", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
         self.table = table
         self.words = Words(self.texts.encode_ordinary, most_words)
+        self.added = added
+        self.names = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
 
     def encode(self, text: str) -> np.ndarray:
+        if self.names is None or not self.names.search(text):
+            return self._encode_part(text)
+        parts = self.names.split(text)  # every second one is an added token
+        return np.concatenate([np.array([self.added[x]], np.uint32) if k % 2 else self._encode_part(x) for k, x in enumerate(parts)])
+
+    def _encode_part(self, text: str) -> np.ndarray:
         first, *rest = text.split(" ")
         words = list(map(self.words.__getitem__, rest))
         if None not in words and first == first.rstrip():
@@ -167,12 +189,15 @@ def pack(
 
     ``tokens`` holds ids as little-endian unsigned 32-bit numbers. ``ranks`` is a
     rank file of a byte-level BPE, by default one of the folder ``TOKENIZER_DIR``.
+    The JSON file of the same name beside it lists the added tokens.
     """
-    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as file:
         table = file.read()
+    added = added_tokens(os.path.splitext(ranks)[0] + ".json")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = tokenizer(table).encode, Packer(size, most_open)
+        encode, packer = tokenizer(table, added).encode, Packer(size, most_open)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
