@@ -170,6 +170,26 @@ def test_languages_of_held_out_texts(spark, odd, empty):
     assert {r.lang_pred for r in languages.identify(unlabelled).collect()} == {"und"}
 
 
+def test_models_sent_in_parts_score_as_whole_ones(spark):
+    random.seed(10)
+    # Made-up texts: one language has nearly all of them.
+    rows = [(k, "".join(random.choices("abcdefg ", k=60)), "common") for k in range(200)]
+    rows += [(200 + k, "".join(random.choices("abcdxyz ", k=60)), "rare") for k in range(5)]
+    rows += [(None, "abc", "rare"), (None, "abc", "rare"), (300, None, None), (301, "Ünseen \U00020000 ß", None)]
+    frame = spark.createDataFrame(rows, "id long, text string, label string")
+    tables = languages.fit(frame, "text", "label")
+    assert len(tables.parts(10**6)) == 1 and len(tables.parts(2000)) > 2
+    whole, parts = (
+        sorted(((r.id or 0, r.label or "", r.entropies or []) for r in languages.scored(frame, tables, most).collect()))
+        for most in (10**6, 2000)
+    )
+    assert len(whole) == len(parts) == len(rows)
+    for a, b in zip(whole, parts, strict=True):
+        assert a[:2] == b[:2] and len(a[2]) == len(b[2]) and np.allclose(a[2], b[2])
+    found = languages.identify(frame, lang="label", id="id", most_sequences=2000)
+    assert {r.lang_pred for r in found.where("id between 200 and 204").collect()} == {"rare"}
+
+
 def test_character_model_sums_to_one(spark):
     frame = spark.createDataFrame([("abac abad", "l"), ("bad cab", "l")], "text string, lang string")
     model = languages.train(frame)

@@ -4,7 +4,8 @@ Training counts every sequence of four characters in all labelled texts. From
 these counts Spark derives interpolated Kneser-Ney models: the shorter sequences
 are weighted by the number of different characters seen before them. The
 models are kept as arrays of packed character sequences in sorted order and
-looked up by binary search.
+looked up by binary search. Models too large to be sent to the tasks at once are
+sent in parts, one after the other, and each text's sums over the parts are added.
 
 A text gets the language whose model gives it the lowest cross-entropy for each
 character. :func:`identify` then calibrates on the labelled texts: a scale
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -92,9 +93,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Model:
-    """Per language and length, sorted sequences with log probabilities, and contexts with log back-off weights."""
+    """Per language and length, sorted sequences with log probabilities, and contexts with log back-off weights.
+
+    It may be a part: all that is needed for the sequences whose place is in
+    ``range(first, end)``. A sequence's place in a language comes from the character
+    before its last, which all longer forms and contexts that it is looked up by share.
+    """
 
     langs: list[str]
+    first: int
+    end: int
     seen: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     backoff: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
@@ -114,34 +122,83 @@ class Model:
         return out
 
     def cross_entropies(self, texts: list[np.ndarray]) -> np.ndarray:
-        """A row for each text, which must not be empty, and a column for each language."""
-        codes, distinct = pd.factorize(np.concatenate(texts))
+        """A row for each text, which must not be empty, and a column for each language; of a part, its share in them."""
+        packed = np.concatenate(texts)
         lengths = np.array([len(t) for t in texts])
-        starts = np.cumsum(lengths) - lengths
-        sums = [np.add.reduceat(self.log_probabilities(distinct, lang)[codes], starts) for lang in self.langs]
+        text_of = np.repeat(np.arange(len(texts)), lengths)
+        places = _before_last(packed) * len(self.langs)
+        inside = (places + len(self.langs) > self.first) & (places < self.end)
+        if not inside.all():
+            packed, text_of = packed[inside], text_of[inside]
+        codes, distinct = pd.factorize(packed)
+        places = _before_last(distinct) * len(self.langs)
+        sums = []
+        for k, lang in enumerate(self.langs):
+            own = (places + k >= self.first) & (places + k < self.end)
+            values = np.zeros(len(distinct))
+            values[own] = self.log_probabilities(distinct[own], lang)
+            sums.append(np.bincount(text_of, values[codes], len(texts)))
         return -np.column_stack(sums) / lengths[:, None]
 
 
+def _before_last(packed: np.ndarray) -> np.ndarray:
+    return packed >> BITS & ((1 << BITS) - 1)
+
+
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
     return table[1][at], table[0][at] == keys
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", most_sequences: int = 2_000_000) -> Model:
-    """Count all labelled texts of ``docs`` and fit a model for each label.
+@dataclass
+class Tables:
+    """The models of all languages as stored tables (lang, seq, v, place) for each length; those of length 1 belong to all parts."""
 
-    At most ``most_sequences`` of the most frequent sequences are kept for all
-    languages together, which bounds what is sent to the tasks. The others are
-    in all sums and score by their shorter forms.
-    """
+    langs: list[str]
+    seen: dict[int, DataFrame] = field(default_factory=dict)
+    backoff: dict[int, DataFrame] = field(default_factory=dict)
+
+    def add(self, order: int, seen: DataFrame, contexts: DataFrame) -> None:
+        lang = F.array_position(F.array(*[F.lit(x) for x in self.langs]), F.col("lang")) - 1
+
+        def placed(rows: DataFrame, context: Column) -> DataFrame:
+            return rows.withColumn("place", context.bitwiseAND((1 << BITS) - 1) * len(self.langs) + lang)
+
+        self.seen[order] = placed(seen.select("lang", "seq", F.log("p").alias("v")), F.shiftrightunsigned("seq", BITS))
+        self.backoff[order] = placed(contexts.select("lang", F.col("before").alias("seq"), F.log("rest").alias("v")), F.col("seq"))
+
+    def parts(self, most_sequences: int) -> list[tuple[int, int]]:
+        """Ranges that together hold all places, each with ``most_sequences`` rows at most or a single place that has more."""
+        longer = [table[order].select("place") for table in (self.seen, self.backoff) for order in range(2, ORDER + 1)]
+        sizes = reduce(DataFrame.unionAll, longer).groupBy("place").agg(F.count("*").alias("n")).collect()
+        starts, held = [0], 0
+        for place, n in sorted(sizes):
+            if held and held + n > most_sequences:
+                starts.append(place)
+                held = 0
+            held += n
+        return list(zip(starts, [*starts[1:], len(self.langs) << BITS], strict=True))
+
+    def model(self, first: int, end: int) -> Model:
+        model = Model(self.langs, first, end)
+        inside = (F.col("place") >= first) & (F.col("place") < end)
+        for order in range(1, ORDER + 1):
+            for kept, table in ((model.seen, self.seen[order]), (model.backoff, self.backoff[order])):
+                _keep(kept, self.langs, order, (table if order == 1 else table.where(inside)).drop("place"))
+        return model
+
+
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> Tables:
+    """Count all labelled texts of ``docs`` and fit a model for each label."""
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), F.col(text))
     level = labelled.mapInArrow(_count, "lang string, seq long, n long").groupBy("lang", "seq").agg(F.sum("n").alias("n"))
     levels = {ORDER: stored(level, "language-counts")}
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("seq").bitwiseAND((1 << BITS * order) - 1)
         levels[order] = stored(levels[order + 1].groupBy("lang", shorter.alias("seq")).agg(F.count("*").alias("n")), "language-counts")
-    langs = sorted(r["lang"] for r in levels[1].select("lang").distinct().collect())
-    model = Model(langs)
+    tables = Tables(sorted(r["lang"] for r in levels[1].select("lang").distinct().collect()))
+    if not tables.langs:
+        return tables
     below = None
     for order in range(1, ORDER + 1):
         before = F.shiftrightunsigned("seq", BITS)
@@ -157,13 +214,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", most_sequence
         else:
             rows = rows.withColumn("end", F.col("seq").bitwiseAND((1 << BITS * (order - 1)) - 1))
             rows = rows.join(below, ["lang", "end"]).withColumn("p", own + F.col("rest") * F.col("lower"))
-        rows = stored(rows.select("lang", "seq", "n", "p"), "language-model")
+        rows = stored(rows.select("lang", "seq", "p"), "language-model")
         below = rows.select("lang", F.col("seq").alias("end"), F.col("p").alias("lower"))
-        share = most_sequences // (2 * ORDER)
-        _keep(model.seen, langs, order, rows.orderBy(F.desc("n"), "lang", "seq").limit(share).select("lang", "seq", F.log("p").alias("v")))
-        contexts = contexts.orderBy(F.desc("total"), "lang", "before").limit(share)
-        _keep(model.backoff, langs, order, contexts.select("lang", F.col("before").alias("seq"), F.log("rest").alias("v")))
-    return model
+        tables.add(order, rows, contexts)
+    return tables
+
+
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
+    """The whole model of all labels in memory."""
+    tables = fit(docs, text, lang)
+    return tables.model(0, len(tables.langs) << BITS)
 
 
 def _keep(tables: dict, langs: list[str], order: int, rows: DataFrame) -> None:
@@ -176,8 +236,21 @@ def _keep(tables: dict, langs: list[str], order: int, rows: DataFrame) -> None:
         tables[lang, order] = (keys[own], found["v"].to_numpy(np.float64)[own]) if len(own) else nothing
 
 
-def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Replace the text by ``entropies``: one per language of the model, null for a text without a letter."""
+def scored(docs: DataFrame, tables: Tables, most_sequences: int) -> DataFrame:
+    """Replace ``text`` of (id, label, text) by ``entropies``: one per language, null for a text without a letter."""
+    parts = tables.parts(most_sequences)
+    if len(parts) == 1:
+        return stored(_scored_by(docs, tables.model(*parts[0])), "language-entropies")
+    texts = stored(docs.withColumn("row", F.monotonically_increasing_id()), "language-texts")
+    shares = [stored(_scored_by(texts, tables.model(*part)).withColumn("part", F.lit(k)), "language-entropies") for k, part in enumerate(parts)]
+    every = F.sort_array(F.collect_list(F.struct("part", "entropies")))
+    nothing = F.array_repeat(F.lit(0.0), len(tables.langs))
+    total = F.aggregate("shares", nothing, lambda s, x: F.zip_with(s, x["entropies"], lambda a, b: a + b))
+    rows = reduce(DataFrame.unionAll, shares).groupBy("row").agg(F.first("id").alias("id"), F.first("label").alias("label"), every.alias("shares"))
+    return stored(rows.select("id", "label", total.alias("entropies")), "language-entropies")
+
+
+def _scored_by(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")
@@ -199,7 +272,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 out[row] = values
         return pd.Series(out)
 
-    return docs.withColumn("entropies", entropies(text)).drop(text)
+    return docs.withColumn("entropies", entropies("text")).drop("text")
 
 
 def identify(
@@ -209,16 +282,21 @@ def identify(
     text: str = "text",
     lang: str = "lang",
     least_score: float = 0.5,
+    most_sequences: int = 2_000_000,
 ) -> DataFrame:
-    """(id, lang_pred, score, rejected) for every row of ``docs``, learned from the labelled rows where ``learn`` holds."""
+    """(id, lang_pred, score, rejected) for every row of ``docs``, learned from the labelled rows where ``learn`` holds.
+
+    ``most_sequences`` bounds what is sent to the tasks at once, not what is used:
+    larger models are sent in parts, for each of which the texts are read again.
+    """
     label = F.when(F.lit(True) if learn is None else learn, F.col(lang).cast("string"))
     asked = docs.select(F.col(id).alias("id"), label.alias("label"), F.col(text).alias("text"))
-    model = train(asked, "text", "label")
-    if not model.langs:
+    tables = fit(asked, "text", "label")
+    if not tables.langs:
         nothing = F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
         return asked.select(F.col("id").alias(id), *nothing)
-    langs = F.array(*[F.lit(x) for x in model.langs])
-    rows = stored(scored(asked, model), "language-entropies")
+    langs = F.array(*[F.lit(x) for x in tables.langs])
+    rows = scored(asked, tables, most_sequences)
     own = F.element_at("entropies", F.array_position(langs, F.col("label")).cast("int"))
     truth = rows.where("label is not null and entropies is not null").select("label", "entropies", own.alias("own"))
 
@@ -228,7 +306,7 @@ def identify(
     losses = truth.agg(*[F.avg(-F.log(chance(F.col("own"), s) + 1e-12)).alias(str(k)) for k, s in enumerate(SCALES)]).first()
     scale = min(zip(losses, SCALES, strict=True))[1]
     limits = {r["label"]: r["most"] for r in truth.groupBy("label").agg(F.percentile_approx("own", 0.999).alias("most")).collect()}
-    most = F.array(*[F.lit(float(limits[x])) for x in model.langs])
+    most = F.array(*[F.lit(float(limits[x])) for x in tables.langs])
     best = F.array_min("entropies")
     place = F.array_position("entropies", best).cast("int")
     judged = rows.select("id", "entropies", best.alias("best"), place.alias("place"))
