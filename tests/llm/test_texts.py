@@ -51,6 +51,17 @@ def test_hosts_that_mostly_fail_are_rejected(spark, odd, empty):
     assert quality.keep_good(odd).columns == odd.columns and quality.keep_good(empty).count() == 0
 
 
+def test_hosts_full_of_symbols_or_menus_are_rejected(spark):
+    good = " ".join(f"word{k}" for k in range(30))
+    # Made-up junk that passes the rules for single texts.
+    junk = {"symbols": good.replace("word1", "#$ word1"), "menus": "\n".join(f"Home\nitem{k}" for k in range(15))}
+    docs = [(k, host, junk.get(host, good)) for k, host in enumerate(["symbols", "menus", *["good"] * 8] * 100)]
+    docs += [(2000 + k, "good", text) for k, text in enumerate(junk.values())]
+    judged = quality.with_measures(spark.createDataFrame(docs, "doc_id long, source string, text string"))
+    assert judged.where(quality.text_failed()).count() == 0
+    assert {r.host for r in quality.rejected_hosts(judged).collect()} == {"symbols", "menus"}
+
+
 def simple_fingerprint(text):
     w = [x.translate({c: c + 32 for c in range(65, 91)}) for x in words(text)]
     hashes = [xxhash.xxh64_intdigest(" ".join(w[k : k + 3]), 42) for k in range(max(1, len(w) - 2))] if w else []

@@ -1,8 +1,9 @@
 """Quality rules with a verdict per host.
 
 Each text is measured on its own (:func:`text_measures`) and fails when it is
-too short or repeats itself too much. The failures are then counted per host
-and rule. A host's failure rate is shrunk towards the rate of all hosts by a
+too short or repeats itself too much. Two more rules, many symbols and many short
+repeated lines, tell nothing certain about a single text and count for its host
+only. The failures are then counted per host and rule. A host's failure rate is shrunk towards the rate of all hosts by a
 beta prior, fitted to the spread of the hosts by its first two moments, so a
 host with a handful of texts is not condemned by one bad page. All texts of a
 host whose shrunken rate exceeds ``most_failing`` for any rule are rejected.
@@ -29,6 +30,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+MOST_PER_TEN_WORDS = 1
 FIELD = "__measures"
 
 
@@ -79,8 +81,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn(FIELD, text_measures(F.col(text).cast("binary")))
 
 
-def failures() -> dict[str, Column]:
-    """The rules: a name and when a measured text fails it."""
+def text_failures() -> dict[str, Column]:
+    """The rules for single texts: a name and when a measured text fails it."""
     m = F.col(FIELD)
     return {
         "too_short": m["n_words"] < LEAST_WORDS,
@@ -88,8 +90,17 @@ def failures() -> dict[str, Column]:
     }
 
 
+def failures() -> dict[str, Column]:
+    """All rules that are counted per host. Long repeated lines are repeated words already."""
+    m = F.col(FIELD)
+    return text_failures() | {
+        "symbols": m["n_symbols"] * 10 > m["n_words"] * MOST_PER_TEN_WORDS,
+        "repeated_lines": m["n_dup_lines"] * 10 > m["n_words"] * MOST_PER_TEN_WORDS,
+    }
+
+
 def text_failed() -> Column:
-    rules = list(failures().values())
+    rules = list(text_failures().values())
     return rules[0] | rules[1]
 
 
