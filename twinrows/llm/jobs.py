@@ -7,21 +7,26 @@ digests in place of long texts so that results can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinrows.llm import benchmarks, chat, languages, lines, packing, quality, sharding, simhash, urls, warc
+from twinrows.llm import audit, benchmarks, chat, languages, lines, packing, quality, sharding, simhash, toxicity, urls, warc, whitening
 from twinrows.session import scratch_path, stored
 
 SHARDS = 24
-FOLDS = 4
-HELD_OUT = 2
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def in_fold(id: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to a fold, by the checksum of its id."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % folds == fold
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives and list the records that are read back from them."""
     out = scratch_path(spark, "warc")
@@ -93,7 +98,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, learned from three quarters of the labelled documents."""
     docs = read(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT
+    held_out = in_fold("doc_id", LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)
     found = languages.identify(docs, learn=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -106,3 +111,22 @@ def judged_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and how much of it was found."""
     return benchmarks.benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per source in each order, and how many good and toxic documents that loses."""
+    flags = {"good": "quality = 1", "toxic": "toxic = 1"}
+    return audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"), flags)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labelled documents."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = in_fold("doc_id", TOXICITY_FOLDS, TOXICITY_HELD_OUT)
+    found = toxicity.score(docs.select("doc_id", "text"), toxicity.learn(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as its 32 leading components of unit variance, one row for each."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
