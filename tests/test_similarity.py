@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from twinrows.operators import similarity
 from twinrows.operators.similarity import TokenIndex
+from twinrows.session import stored
 
 from helpers import brute_pairs, jaccard_parts
 
@@ -72,3 +73,45 @@ def test_best_scores_equal_brute_force(spark):
         for name, toks in mine.items():
             best = max((len(toks & o) / len(toks | o) for o in other.values()), default=0.0)
             assert (got[name] or 0.0) == pytest.approx(best)
+
+
+def test_partner_search_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 7)
+    rng = random.Random(9)
+    left, right = _random_sets(rng, 60, "L", 25, ["h1", "h2"]), _random_sets(rng, 50, "R", 25, ["h1", "h2"])
+    index = TokenIndex.build(_sets(spark, left), _sets(spark, right))
+    names = {r.sid: r.identifier for r in index.sets.collect()}
+    for t in (Fraction(1, 2), Fraction(3, 4)):
+        pairs = brute_pairs(left, right, t.numerator, t.denominator)
+        for side_no in (0, 1):
+            assert {names[r.sid] for r in index.partnered(side_no, t).collect()} == {pair[side_no] for pair in pairs}
+
+
+def test_search_among_rows_that_are_all_alike_builds_no_pairs(spark):
+    sides = [_sets(spark, {f"{side}{k}": {"a", "b", "c", f"{side}{k}"} for k in range(1000)}) for side in "LR"]
+    index = TokenIndex.build(*sides)
+    for side_no in (0, 1):
+        found = index.partnered(side_no, Fraction(1, 2))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join LeftSemi" in plan and "Join Inner" not in plan
+        assert found.count() == 1000
+
+
+def test_rows_of_a_token_that_all_have_spread_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(40_000).repartition(16).selectExpr("0 as side_no", "id as sid", "explode(array('F', concat('t', id))) as token")
+        tasks = similarity.numbered(rows).withColumn("task", F.spark_partition_id())
+        tasks = stored(tasks).where("token = 'F'").groupBy("task").agg(F.count("*").alias("n")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(r.n for r in tasks) == 40_000 and max(r.n for r in tasks) < 20_000

@@ -3,21 +3,23 @@
 An unmatched row whose token set scores at least the threshold with some
 unmatched row of the other side is *similar*: it was edited, and it joins the
 residual that is paired and diffed. An unmatched row without such a partner is
-*only in* its side. The similarity join runs on distinct identifiers, and the
-verdict per identifier is joined back to every unmatched copy.
+*only in* its side. The search for a partner runs on distinct identifiers and ends at
+the first one found. The verdict per identifier is joined back to every unmatched copy.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinrows.functions.joins import null_safe_join
 from twinrows.functions.text import identifier
 from twinrows.operators.exact import SIDE, SOURCE, TARGET, ExactComparison
-from twinrows.operators.similarity import IDENT, SET_ID, SIDE_NO, TokenIndex, as_fraction, token_sets
+from twinrows.operators.similarity import IDENT, SET_ID, TokenIndex, as_fraction, token_sets
+from twinrows.session import stored
 
 SIMILAR = "__twr_similar"
 #: Falling thresholds of the search for best scores; each leaves fewer rows for the next.
@@ -42,33 +44,34 @@ class SimilarityClassification:
         src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
         tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
         self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
-        self.pairs = self.index.verified_pairs(self.threshold)
+        self.classified = {side: self._classify(side_no, side) for side_no, side in enumerate((SOURCE, TARGET))}
         if cache:
-            self.pairs = self.pairs.persist()
-        partnered = (
-            self.pairs.select(F.col("sid_l").alias(SET_ID))
-            .unionByName(self.pairs.select(F.col("sid_r").alias(SET_ID)))
-            .distinct()
-            .withColumn(SIMILAR, F.lit(True))
-        )
-        verdict = self.index.sets.join(partnered, SET_ID, "left").select(
-            F.when(F.col(SIDE_NO) == 0, F.lit(SOURCE)).otherwise(F.lit(TARGET)).alias(SIDE),
-            *[F.col(_q(w)) for w in self.within],
-            IDENT,
-            F.coalesce(F.col(SIMILAR), F.lit(False)).alias(SIMILAR),
-        )
-        self.classified = null_safe_join(self.unmatched, verdict, [SIDE, *self.within, IDENT])
-        if cache:
-            self.classified = self.classified.persist()
+            self.classified = {side: rows.persist() for side, rows in self.classified.items()}
+
+    def _classify(self, side_no: int, side: str) -> DataFrame:
+        """The unmatched rows of a side, each marked whether a similar row lies opposite."""
+        keys = [*self.within, IDENT]
+        similar = self.index.sets.join(self.index.partnered(side_no, self.threshold), SET_ID).select(*map(_q, keys), F.lit(True).alias(SIMILAR))
+        rows = null_safe_join(self.unmatched.where(F.col(SIDE) == side), similar, keys, "left")
+        return rows.withColumn(SIMILAR, F.coalesce(SIMILAR, F.lit(False)))
 
     def release(self) -> None:
         """Drop the cached intermediates once every result has been written."""
-        for df in (self.unmatched, self.pairs, self.classified):
+        for df in (self.unmatched, *self.classified.values()):
             df.unpersist()
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """All pairs of similar sets. Only some results need them, so they are written when first asked for."""
+        return stored(self.index.verified_pairs(self.threshold), "similar-pairs")
+
     def _cols(self):
         return [F.col(_q(c)) for c in self.columns]
 
+    def _both_sides(self, wanted: Column) -> DataFrame:
+        parts = [rows.where(wanted).select(SIDE, *self._cols()) for rows in self.classified.values()]
+        return parts[0].unionByName(parts[1])
+
     def similar_pairs(self) -> DataFrame:
         """(within..., source_identifier, target_identifier, score) of every similar pair."""
         named = self.index.named(self.pairs, "source_identifier", "target_identifier")
@@ -79,15 +82,15 @@ class SimilarityClassification:
 
     def only_in(self, side: str) -> DataFrame:
         """Unmatched rows of ``side``, every copy, with no similar row opposite."""
-        return self.classified.where((F.col(SIDE) == side) & ~F.col(SIMILAR)).select(*self._cols())
+        return self.classified[side].where(~F.col(SIMILAR)).select(*self._cols())
 
     def exclusive_rows(self) -> DataFrame:
         """Only-in rows of both sides, every copy, tagged by side."""
-        return self.classified.where(~F.col(SIMILAR)).select(SIDE, *self._cols())
+        return self._both_sides(~F.col(SIMILAR))
 
     def residual_bag(self) -> DataFrame:
         """Similar unmatched rows of both sides, every copy, tagged by side."""
-        return self.classified.where(F.col(SIMILAR)).select(SIDE, *self._cols())
+        return self._both_sides(F.col(SIMILAR))
 
     def residual_distinct(self) -> DataFrame:
         """Similar unmatched rows of both sides, once each (NULL equals NULL), tagged by side."""

@@ -7,21 +7,29 @@ with every unmatched target row is quadratic, and Catalyst would plan it as a
 nested loop, so candidates are found with an equi-join instead (prefix
 filtering; Chaudhuri et al. 2006, Bayardo et al. 2007, Vernica et al. 2010):
 
-1. Give every distinct token set a dense id and materialize the sets once.
-2. Order all tokens by how often they occur, rarest first, ties by token.
-3. A set of ``n`` tokens keeps its first ``n - ceil(t * n) + 1`` tokens, its
+1. Count all tokens, and order those of every set by their counts, rarest first.
+2. A set of ``n`` tokens keeps its first ``n - ceil(t * n) + 1`` tokens, its
    prefix. Two sets scoring at least ``t`` always share a prefix token.
-4. Equi-join the prefixes on the token, keep pairs whose sizes allow the
-   threshold (``t * max(n1, n2) <= min(n1, n2)``) and whose tokens from the
-   shared one on could still reach it, and de-duplicate.
-5. Verify each candidate exactly with ``array_intersect``.
-
-No pair is lost: the filter is exact, and frequent tokens are never dropped.
-A token that many sets keep in their prefix would put all of its pairs in one
-task, so such tokens are tiled: the token's rows on one side are split into
+3. Equi-join the prefixes on the token. Keep pairs that can still reach the threshold
+   given their sizes (``t * max(n1, n2) <= min(n1, n2)``), the tokens from the shared one
+   on, and the sets' signatures.
+4. Compare the token lists of the remaining pairs.
+
+A signature has a bit for each token, one of 128 for all tokens. A bit that only one
+of two sets has stands for at least one token that the other lacks, so most pairs that
+share a frequent token only are dropped without a look at their token lists.
+
+No pair is lost: the filters are exact, and frequent tokens are never dropped. Token
+counts are written before they are joined, so that adaptive execution can split the rows of
+a token that a large share of all sets has. Where many sets keep a token in their prefix,
+its pairs would still meet in one task, so such tokens are tiled: the token's rows on one side are split into
 ``a`` buckets and on the other into ``b`` buckets, and each row is copied to the
 buckets it must meet, so every pair is produced exactly once, in one of
 ``a x b`` tasks of bounded size.
+
+Whether a set has any partner takes a semi join with the same conditions
+(:meth:`TokenIndex.partnered`). It stops at the first partner, so a thousand sets that
+are all alike on both sides cost thousands of comparisons, not a million pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +37,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinrows.functions.text import identifier, tokens
@@ -40,6 +48,8 @@ TOKENS = "tokens"
 SIZE = "n"
 SET_ID = "sid"
 SIDE_NO = "side_no"
+RANKED = "ranked"
+SIGNATURE = ("bits0", "bits1")
 
 # Candidate pairs one task may produce for a single token before the token's
 # rows are tiled over several tasks.
@@ -93,13 +103,33 @@ def score(shared: Column, union: Column) -> Column:
     return F.coalesce(F.try_divide(shared.cast("double"), union.cast("double")), F.lit(0.0))
 
 
+def _may_share(shared: Column, t: Fraction) -> Column:
+    """Whether the sets of a pair that share no more than this can reach the threshold."""
+    return shared * (t.numerator + t.denominator) >= (F.col("n_l") + F.col("n_r")) * t.numerator
+
+
+def _missing(end: str, other: str) -> Column:
+    """The least number of tokens of one set that the other lacks, by their signatures."""
+    bits = [F.bit_count(F.col(f"{c}{end}").bitwiseAND(F.bitwise_not(F.col(f"{c}{other}")))) for c in SIGNATURE]
+    return bits[0] + bits[1]
+
+
+def numbered(exploded: DataFrame) -> DataFrame:
+    """Add to rows with a ``token`` its number and how often it occurs, in all and on each side."""
+    counts = exploded.groupBy("token").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if(F.col(SIDE_NO) == 0).alias("c0"),
+        F.count_if(F.col(SIDE_NO) == 1).alias("c1"),
+    )
+    return exploded.join(stored(counts.withColumn("no", F.monotonically_increasing_id()), "token-counts"), "token")
+
+
 @dataclass
 class TokenIndex:
     """Token sets of one or two sides, ranked once and reused by every join.
 
-    ``sets`` holds (side_no, sid, identifier, tokens, n); ``ranked`` holds one row
-    per set and token with the token's global rank position ``rn`` inside the set
-    and the token's occurrence counts per side.
+    ``sets`` holds (side_no, sid, within..., identifier, tokens, n). ``ranked`` holds per
+    set its tokens as numbers, rarest first, with their counts on both sides, and its signature.
     """
 
     sets: DataFrame
@@ -113,74 +143,72 @@ class TokenIndex:
         sides = left_sets.select(F.lit(0).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE)
         if right_sets is not None:
             sides = sides.unionByName(right_sets.select(F.lit(1).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE))
-        sets = materialize(sides.withColumn(SET_ID, F.monotonically_increasing_id()))
+        sets = stored(sides.withColumn(SET_ID, F.monotonically_increasing_id()), "token-sets")
         exploded = sets.select(SIDE_NO, SET_ID, *groups, SIZE, F.explode(TOKENS).alias("token"))
-        freq = exploded.groupBy("token").agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.count_if(F.col(SIDE_NO) == 0).alias("c0"),
-            F.count_if(F.col(SIDE_NO) == 1).alias("c1"),
+        token = F.struct("cnt", "no", "c0", "c1")
+        bits = [F.bit_or(F.expr(f"if(no & 64 = {64 * k}, shiftleft(1L, int(no & 63)), 0L)")).alias(name) for k, name in enumerate(SIGNATURE)]
+        ranked = (
+            numbered(exploded)
+            .groupBy(SIDE_NO, SET_ID, *groups, SIZE)
+            .agg(F.sort_array(F.collect_list(token)).alias(RANKED), *bits)
         )
-        order = Window.partitionBy(SIDE_NO, SET_ID).orderBy("cnt", "token")
-        ranked = exploded.join(freq, "token").withColumn("rn", F.row_number().over(order))
         return TokenIndex(sets, stored(ranked, "token-index"), right_sets is not None, tuple(within))
 
-    def _prefixes(self, side_no: int, t: Fraction, sids: DataFrame | None) -> DataFrame:
-        rows = self.ranked.where((F.col(SIDE_NO) == side_no) & (F.col("rn") <= prefix_length(F.col(SIZE), t)))
+    def _prefixes(self, side_no: int, end: str, t: Fraction, sids: DataFrame | None, lists: bool) -> DataFrame:
+        """One row per set of a side and token of its prefix; all names but the token's end in ``end``."""
+        rows = self.ranked.where(F.col(SIDE_NO) == side_no)
         if sids is not None:
             rows = rows.join(sids, SET_ID, "left_semi")
-        return rows
-
-    def candidate_pairs(self, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None):
-        """Distinct (sid_l, sid_r) pairs sharing a prefix token and passing the size filter."""
-        right_no = 1 if self.two_sided else 0
-        left = self._prefixes(0, t, left_sids)
-        right = self._prefixes(right_no, t, right_sids)
-        if self.two_sided:
-            pairs_est = F.col("c0") * F.col("c1")
-        else:
-            pairs_est = F.col("c0") * (F.col("c0") - 1) / 2
-        a, b = tile_counts(pairs_est)
-        wl = [F.col(_q(w)).alias(f"__twr_wl{i}") for i, w in enumerate(self.within)]
-        wr = [F.col(_q(w)).alias(f"__twr_wr{i}") for i, w in enumerate(self.within)]
-        left = left.select(
-            "token",
-            *wl,
-            F.col(SET_ID).alias("sid_l"),
-            F.col(SIZE).alias("n_l"),
-            (F.col(SIZE) - F.col("rn")).alias("after_l"),
-            F.pmod(F.col(SET_ID), a).cast("int").alias("ti"),
-            F.explode(F.sequence(F.lit(0), b - 1)).alias("tj"),
-        )
-        right = right.select(
-            "token",
-            *wr,
-            F.col(SET_ID).alias("sid_r"),
-            F.col(SIZE).alias("n_r"),
-            (F.col(SIZE) - F.col("rn")).alias("after_r"),
-            F.explode(F.sequence(F.lit(0), a - 1)).alias("ti"),
-            F.pmod(F.col(SET_ID), b).cast("int").alias("tj"),
-        )
+        groups = [F.col(_q(w)).alias(f"__twr_w{i}{end}") for i, w in enumerate(self.within)]
+        kept = [F.col(c).alias(f"{c}{end}") for c in (SET_ID, SIZE, *SIGNATURE)]
+        if lists:
+            kept.append(F.col(f"{RANKED}.no").alias(f"{TOKENS}{end}"))
+        prefix = F.posexplode(F.slice(RANKED, F.lit(1), prefix_length(F.col(SIZE), t))).alias("at", "token")
+        return rows.select(*groups, *kept, prefix).withColumn(f"after{end}", F.col(f"{SIZE}{end}") - F.col("at") - 1)
+
+    def _meeting(self, t: Fraction, left_sids: DataFrame | None, right_sids: DataFrame | None, lists: bool) -> tuple[DataFrame, DataFrame, Column]:
+        """The prefixes of both sides, tiled, and the condition under which two rows may be similar."""
+        left = self._prefixes(0, "_l", t, left_sids, lists)
+        right = self._prefixes(1 if self.two_sided else 0, "_r", t, right_sids, lists)
+        c0, c1 = F.col("token.c0"), F.col("token.c1")
+        a, b = tile_counts(c0 * c1 if self.two_sided else c0 * (c0 - 1) / 2)
+        split_l, split_r = F.pmod(F.col("sid_l"), a).cast("int"), F.pmod(F.col("sid_r"), b).cast("int")
+        left = left.select("*", split_l.alias("ti"), F.explode(F.sequence(F.lit(0), b - 1)).alias("tj")).withColumn("token", F.col("token.no"))
+        right = right.select("*", F.explode(F.sequence(F.lit(0), a - 1)).alias("ti"), split_r.alias("tj")).withColumn("token", F.col("token.no"))
         cond = (left.token == right.token) & (left.ti == right.ti) & (left.tj == right.tj)
         for i in range(len(self.within)):
-            cond = cond & left[f"__twr_wl{i}"].eqNullSafe(right[f"__twr_wr{i}"])
+            cond = cond & left[f"__twr_w{i}_l"].eqNullSafe(right[f"__twr_w{i}_r"])
+        if not self.two_sided:
+            cond = cond & (F.col("sid_l") < F.col("sid_r"))
         if t > 0:
-            lo, hi = F.least(left.n_l, right.n_r), F.greatest(left.n_l, right.n_r)
-            cond = cond & (lo * t.denominator >= hi * t.numerator)
+            n_l, n_r = F.col("n_l"), F.col("n_r")
+            cond = cond & (F.least(n_l, n_r) * t.denominator >= F.greatest(n_l, n_r) * t.numerator)
             # Holds for a similar pair at the first token it shares: no more than these can follow.
-            most = F.least(left.after_l, right.after_r) + 1
-            cond = cond & (most * (t.numerator + t.denominator) >= (left.n_l + right.n_r) * t.numerator)
-        if not self.two_sided:
-            cond = cond & (left.sid_l < right.sid_r)
+            cond = cond & _may_share(F.least("after_l", "after_r") + 1, t)
+            cond = cond & _may_share(F.least(n_l - _missing("_l", "_r"), n_r - _missing("_r", "_l")), t)
+        return left, right, cond
+
+    def candidate_pairs(self, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None) -> DataFrame:
+        """Distinct (sid_l, sid_r) pairs that share a prefix token and may reach the threshold."""
+        left, right, cond = self._meeting(t, left_sids, right_sids, lists=False)
         return left.join(right, cond).select("sid_l", "sid_r").distinct()
 
-    def verified_pairs(self, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None):
+    def partnered(self, side_no: int, t: Fraction) -> DataFrame:
+        """(sid): the sets of one of two sides that score at least ``t`` with any set of the other."""
+        left, right, cond = self._meeting(t, None, None, lists=True)
+        shared = F.size(F.array_intersect("tokens_l", "tokens_r"))
+        cond = cond & reaches(shared, F.col("n_l") + F.col("n_r") - shared, t)
+        mine, other, sid = (left, right, "sid_l") if side_no == 0 else (right, left, "sid_r")
+        return mine.join(other, cond, "left_semi").select(F.col(sid).alias(SET_ID)).distinct()
+
+    def verified_pairs(self, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None) -> DataFrame:
         """Pairs scoring at least ``t``: (sid_l, sid_r, shared, union, score)."""
         cand = self.candidate_pairs(t, left_sids, right_sids)
-        ls = self.sets.select(F.col(SET_ID).alias("sid_l"), F.col(TOKENS).alias("t_l"), F.col(SIZE).alias("n_l"))
-        rs = self.sets.select(F.col(SET_ID).alias("sid_r"), F.col(TOKENS).alias("t_r"), F.col(SIZE).alias("n_r"))
-        joined = cand.join(ls, "sid_l").join(rs, "sid_r")
-        shared = F.size(F.array_intersect("t_l", "t_r"))
-        joined = joined.withColumn("shared", shared).withColumn("union", F.col("n_l") + F.col("n_r") - F.col("shared"))
+        lists = self.ranked.select(SET_ID, F.col(f"{RANKED}.no").alias(TOKENS), SIZE)
+        for end in ("_l", "_r"):
+            cand = cand.join(lists.select(*[F.col(c).alias(f"{c}{end}") for c in lists.columns]), f"{SET_ID}{end}")
+        shared = F.size(F.array_intersect("tokens_l", "tokens_r"))
+        joined = cand.withColumn("shared", shared).withColumn("union", F.col("n_l") + F.col("n_r") - F.col("shared"))
         return joined.where(reaches(F.col("shared"), F.col("union"), t)).select(
             "sid_l", "sid_r", "shared", "union", score(F.col("shared"), F.col("union")).alias("score")
         )
