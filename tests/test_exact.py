@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from twinrows.operators import exact
+from twinrows.session import stored
 
 from helpers import as_bag
 
@@ -85,18 +86,34 @@ def test_grouped_sample_keeps_at_most_n_per_group(spark):
 
 
 def test_copies_of_one_row_are_spread_over_tasks(spark):
-    rows = [("same", 1)] * 400 + [(f"r{i}", i) for i in range(20)]
-    src = spark.createDataFrame(rows, "a string, b int").repartition(4)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    rows = spark.range(100_020).selectExpr("if(id < 100000, 'same', concat('r', id)) as a", "if(id < 100000, 1, id) as b").repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2000",
+    }
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
         for equality in ("text", "typed"):
-            found = exact.ExactComparison(src, src, equality, hot_copies=100).duplicates_in_source()
-            tasks = found.groupBy(F.spark_partition_id()).count().collect()
-            assert sum(r["count"] for r in tasks) == 400
-            assert len(tasks) > 4 and max(r["count"] for r in tasks) < 200
+            found = exact.ExactComparison(rows, rows, equality).duplicates_in_source()
+            tasks = stored(found.withColumn("task", F.spark_partition_id())).groupBy("task").count().collect()
+            assert sum(r["count"] for r in tasks) == 100_000
+            assert len(tasks) > 2 and max(r["count"] for r in tasks) < 60_000
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_rows_that_are_not_wanted_are_not_shuffled(spark):
+    source = spark.range(1000).selectExpr("id", "concat('long text ', id) as text").repartition(4)
+    target = source.where("id % 100 > 0")
+    for found, n in [
+        (exact.ExactComparison(source, target).source_unmatched(), 10),
+        (exact.duplicate_groups(source.union(source.where("id = 7")), target), 1),
+    ]:
+        assert found.count() == n
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "LeftOuter" not in plan and "BroadcastHashJoin" in plan

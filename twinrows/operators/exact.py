@@ -13,14 +13,10 @@ Rows are equal under one of two rules:
 The plan is the same for both. Both sides are grouped once by the row key, which
 yields per key the number of copies on each side (partial aggregation runs before
 the shuffle, so a key that holds a large share of all rows is combined map-side).
-Each question then selects the keys it is about (unmatched, matched, repeated) and
-joins only those back to the rows. When they are few, adaptive execution
-broadcasts them and no row is shuffled.
-
-Adaptive execution does not split a hot key in such a join, because one side is an
-aggregate. Keys with at least ``hot_copies`` copies are therefore joined first, by a
-broadcast that can hold no more than ``1 / hot_copies`` of the input, and their rows
-are spread over all tasks of the second join.
+Each question then selects the keys it is about (unmatched, matched, repeated), which
+are written and joined back to the rows. When they are few, Spark sends them to all tasks and
+no row is shuffled. When they are many, it can drop most other rows by a Bloom filter
+before the shuffle, and it splits the rows of a key with very many copies over tasks.
 """
 
 from __future__ import annotations
@@ -43,8 +39,6 @@ N_SOURCE = "n_source"
 N_TARGET = "n_target"
 ROW_TEXT = "row_text"
 
-HOT_COPIES = 1_000_000
-
 _KEY = "__twr_key"
 #: Part of every row key: a 64-bit hash of the row, never NULL.
 _HASH = _KEY + "_hash"
@@ -119,23 +113,17 @@ def key_counts(identity: RowIdentity, tagged: DataFrame) -> DataFrame:
 class ExactComparison:
     """The exact-match results of one source/target pair, sharing one count per row key."""
 
-    def __init__(
-        self,
-        source: DataFrame,
-        target: DataFrame,
-        equality: str = "text",
-        within: Sequence[str] = (),
-        hot_copies: int = HOT_COPIES,
-    ):
+    def __init__(self, source: DataFrame, target: DataFrame, equality: str = "text", within: Sequence[str] = ()):
         self.identity = RowIdentity.of(source, equality, within)
         self.sides = {SOURCE: source, TARGET: target}
-        self.hot_copies = hot_copies
         self.counts = key_counts(self.identity, tag_sides(self.identity, source, target))
+        self.settled = False
         self.notable: DataFrame | None = None
 
     def settle(self) -> None:
         """Write the counts and all unmatched or repeated rows once, for callers that want every result."""
         self.counts = stored(self.counts, "row-counts")
+        self.settled = True
         lonely = (F.col(N_SOURCE) == 0) | (F.col(N_TARGET) == 0)
         parts = [
             self.counted_rows(side, lonely | (F.col(n) > 1)).withColumn(SIDE, F.lit(side))
@@ -145,26 +133,23 @@ class ExactComparison:
 
     def counted_rows(self, side: str, wanted: Column | None = None) -> DataFrame:
         """Rows of ``side``, every copy, with their copy counts, where the counts satisfy ``wanted``."""
-        return self._with_counts(side, self.counts if wanted is None else self.counts.where(wanted))
+        wanted = F.lit(True) if wanted is None else wanted
+        if self.settled:
+            return self._with_counts(side, self.counts.where(wanted))
+        # The condition holds for all written keys; Spark builds Bloom filters only from filtered tables.
+        return self._with_counts(side, stored(self.counts.where(wanted), "wanted-rows").where(wanted))
 
     def _with_counts(self, side: str, counts: DataFrame) -> DataFrame:
-        """Rows of ``side``, every copy, whose key is in ``counts``."""
+        """Rows of ``side``, every copy, whose key is in ``counts``, a table read from files."""
         keys = self.identity.key_names()
         found = counts.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_found"))
-        hot = counts.where(F.col(N_SOURCE) + F.col(N_TARGET) >= self.hot_copies)
-        hot = hot.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_hot"))
-        rows = self._join(self.identity.with_key(self.sides[side]), F.broadcast(hot))
-        spread = F.when(F.col("__twr_hot").isNull(), F.col(_HASH)).otherwise(F.monotonically_increasing_id())
-        rows = self._join(rows.withColumn(_HASH, spread), found)
-        counted = rows.withColumn("__twr_found", F.coalesce("__twr_hot", "__twr_found")).where("__twr_found is not null")
-        return counted.select(*[F.col(_q(c)) for c in self.identity.columns], f"__twr_found.{N_SOURCE}", f"__twr_found.{N_TARGET}")
-
-    def _join(self, rows: DataFrame, found: DataFrame) -> DataFrame:
-        """Left join on the row key. Digests are never NULL; other keys need NULL-safe equality."""
-        keys = self.identity.key_names()
+        rows = self.identity.with_key(self.sides[side])
         if self.identity.equality == "text" and not self.identity.within:
-            return rows.join(found, keys, "left")
-        return null_safe_join(rows, found, keys, "left")
+            # Digests are never NULL; other keys need NULL-safe equality.
+            rows = rows.join(found, keys)
+        else:
+            rows = null_safe_join(rows, found, keys)
+        return rows.select(*[F.col(_q(c)) for c in self.identity.columns], f"__twr_found.{N_SOURCE}", f"__twr_found.{N_TARGET}")
 
     def _rows(self, side: str, wanted: Column) -> DataFrame:
         if self.notable is not None:
@@ -194,13 +179,13 @@ class ExactComparison:
         identity = self.identity
         matched = self.counts.where((F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0))
         if not identity.within:
-            return identity.drop_key(self._with_counts(SOURCE, matched.orderBy(_HASH).limit(n))).limit(n)
+            return identity.drop_key(self._with_counts(SOURCE, stored(matched.orderBy(_HASH).limit(n), "sampled-rows"))).limit(n)
         groups = list(identity.within)
         if identity.equality == "text":
             group_keys = identity.key_names()[: len(groups)]
         else:
             group_keys = [f"{_KEY}{identity.columns.index(g)}" for g in groups]
-        found = self._with_counts(SOURCE, top_per_group(matched, group_keys, [F.col(_HASH)], n))
+        found = self._with_counts(SOURCE, stored(top_per_group(matched, group_keys, [F.col(_HASH)], n), "sampled-rows"))
         by_hash = [F.xxhash64(*[F.col(_q(c)) for c in identity.columns])]
         return top_per_group(identity.drop_key(found), groups, by_hash, n)
 
@@ -238,31 +223,35 @@ def _texts(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Per distinct row text of either side: (row_text, n_source, n_target)."""
-    return _texts(source, target).groupBy(ROW_TEXT).agg(
+def _counted(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return texts.groupBy(*keys).agg(
         F.count_if(F.col(SIDE) == SOURCE).alias(N_SOURCE),
         F.count_if(F.col(SIDE) == TARGET).alias(N_TARGET),
     )
 
 
+def _texts_where(source: DataFrame, target: DataFrame, wanted: Column) -> DataFrame:
+    """The row texts whose counts satisfy ``wanted``: digests are counted first, so no other text is shuffled."""
+    texts = _texts(source, target).select("*", *text_digest(F.col(ROW_TEXT)))
+    found = stored(_counted(texts, [_KEY, _HASH]).where(wanted), "wanted-texts").where(wanted)
+    return texts.join(found, [_KEY, _HASH], "left_semi").select(ROW_TEXT, SIDE)
+
+
+def distinct_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per distinct row text of either side: (row_text, n_source, n_target)."""
+    return _counted(_texts(source, target), [ROW_TEXT])
+
+
 def duplicate_groups(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per side and row text held by at least two rows of that side: (side, row_text, n)."""
-    return (
-        _texts(source, target)
-        .groupBy(SIDE, ROW_TEXT)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select(SIDE, ROW_TEXT, "n")
-    )
+    repeated = _texts_where(source, target, (F.col(N_SOURCE) > 1) | (F.col(N_TARGET) > 1))
+    return repeated.groupBy(SIDE, ROW_TEXT).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
 
 
 def multiplicity_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row texts on both sides with a different number of copies on each."""
-    counts = distinct_rows(source, target)
-    return counts.where(
-        (F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0) & (F.col(N_SOURCE) != F.col(N_TARGET))
-    )
+    uneven = (F.col(N_SOURCE) > 0) & (F.col(N_TARGET) > 0) & (F.col(N_SOURCE) != F.col(N_TARGET))
+    return _counted(_texts_where(source, target, uneven), [ROW_TEXT])
 
 
 def text_equality_collisions(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -18,8 +18,11 @@ reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from pyspark.sql import types as T
 
 from twinrows.operators import exact, pairing, schema
 from twinrows.operators.classify import SimilarityClassification
+from twinrows.session import stored
 
 SECTIONS = (
     ("mismatched", 1),
@@ -41,6 +45,9 @@ MANIFEST = "manifest"
 RUNS = "runs"
 GROUPS = "groups"
 FOLDER_OF = "of_"
+ROW_NO = "__twr_row"
+SHARE = "__twr_share"
+ROWS_PER_FILE = 1_000_000
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("section", T.StringType()),
@@ -76,6 +83,7 @@ class Reconciliation:
         sample: int = 1000,
         check_names: bool = True,
         within: Sequence[str] = (),
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         if residual not in ("distinct", "bag"):
             raise ValueError("residual must be 'distinct' or 'bag'")
@@ -89,6 +97,7 @@ class Reconciliation:
         self.columns = list(source.columns)
         self.ranked = pairing.rank_residual(rows, self.columns, self.within)
         self.sample = sample
+        self.rows_per_file = rows_per_file
 
     def check_balanced(self) -> None:
         """Fail, stating both counts, when the edited rows of the sides differ in number."""
@@ -150,10 +159,15 @@ class Reconciliation:
             raise ValueError("a report with group columns needs a format with typed columns, such as parquet")
         folder = f"{self.written_run}/{GROUPS}"
         marks = {f"{FOLDER_OF}{name}": _folder_name(F.col(pairing._q(name))) for name in self.within}
-        for name, section in self.sections().items():
-            marked = section.withColumns(marks).withColumn("section", F.lit(name))
-            # Sections of one group share its folder, so each one is added to the folders of this run.
-            marked.write.mode("append").format(fmt).partitionBy(*marks, "section").save(folder)
+        marked = {
+            name: section.withColumns(marks).withColumn("section", F.lit(name))
+            for name, section in self.sections().items()
+        }
+        # The pairs have columns of text; the other sections keep the types of the source and are written together.
+        pairs = marked.pop("mismatched")
+        for rows in (pairs, reduce(DataFrame.unionByName, marked.values())):
+            gathered = gathered_by(rows, [*marks, "section"], self.rows_per_file)
+            gathered.write.mode("append").format(fmt).partitionBy(*marks, "section").save(folder)
         types = {f.name: f.dataType for f in self.source.schema.fields if f.name in self.within}
         return group_manifest(self.source.sparkSession, folder, types, fmt)
 
@@ -162,6 +176,16 @@ class Reconciliation:
         self.similarity.release()
 
 
+def gathered_by(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """Bring the rows of each key together, so that a key's folder gets one file for every ``most`` rows.
+
+    The rows are written and counted first. Those of a key that has more are dealt over as many tasks.
+    """
+    numbered = stored(rows.withColumn(ROW_NO, F.monotonically_increasing_id()), "report-rows")
+    counts = stored(numbered.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias(SHARE)), "report-counts")
+    return numbered.join(counts, list(keys)).repartition(*keys, F.pmod(ROW_NO, SHARE)).drop(ROW_NO, SHARE)
+
+
 def _folder_name(value: Column) -> Column:
     """A group value as text for a folder's name, where missing and empty values stay apart."""
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("missing"))
@@ -169,10 +193,7 @@ def _folder_name(value: Column) -> Column:
 
 def new_run_folder(path: str) -> str:
     """A new run folder under ``path``; names sort by start time."""
-    import time
-    import uuid
-
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
     return f"{path.rstrip('/')}/{RUNS}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
