@@ -114,12 +114,28 @@ def test_common_lines_go_everywhere(spark, odd, empty):
     texts = [None, "", *("\n".join(random.choice(pool) for _ in range(random.randint(1, 9))) for _ in range(120))]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     want = without_common(texts, 10)
-    for most_bytes in (1 << 26, 0):
-        rows = lines.drop_common_lines(frame, most_bytes=most_bytes).orderBy("doc_id").collect()
+    # Without room for the filters the lines are looked up where these are.
+    for sizes in ({}, {"most_bytes": 0}, {"most_bytes": 0, "shard_lines": 3, "task_lines": 20}):
+        rows = lines.drop_common_lines(frame, **sizes).orderBy("doc_id").collect()
         assert [(r.n_lines, r.n_dropped, r.text or "") for r in rows] == want
     assert lines.drop_common_lines(odd).count() == odd.count() and lines.drop_common_lines(empty).count() == 0
 
 
+def test_lines_are_looked_up_by_shard(spark):
+    texts = [(k, "\n".join(f"line{k * j % 500}" for j in range(1, 12))) for k in range(1000)]
+    counts = lines.count_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    filters = lines.updated_filters(None, None, counts, 20, 7)
+    whole = lines.lookup(counts, filters, 20, 7, 1 << 26)
+    rows = counts.collect()
+    pairs = np.array([(r.a, r.b) for r in rows], np.int64)
+    claimed = {(r.a, r.b) for r, hit in zip(rows, whole.claims(pairs), strict=True) if hit}
+    asked = counts.select(F.explode(F.array(F.lit("x"), F.lit("y"))).alias("key"), "a", "b")
+    for copies in (1, 3):
+        found = lines.claimed_lines(asked, filters, 7, copies).collect()
+        assert sorted(map(tuple, found)) == sorted((key, *pair) for key in "xy" for pair in claimed)
+    assert len(claimed) >= sum(r.n >= 20 for r in rows) > 0
+
+
 def test_line_counts_and_filters_can_be_undone(spark):
     one = spark.createDataFrame([(k, f"a\nb{k % 3}") for k in range(30)], "doc_id long, text string")
     two = spark.createDataFrame([(k, f"c{k % 50}\nb1") for k in range(900)], "doc_id long, text string")
@@ -199,6 +215,8 @@ def test_models_sent_in_parts_score_as_whole_ones(spark):
         assert a[:2] == b[:2] and len(a[2]) == len(b[2]) and np.allclose(a[2], b[2])
     found = languages.identify(frame, lang="label", id="id", most_sequences=2000)
     assert {r.lang_pred for r in found.where("id between 200 and 204").collect()} == {"rare"}
+    drawn = languages.identify(frame, lang="label", id="id", most_texts=100)
+    assert drawn.count() == len(rows) and drawn.where("lang_pred is null").count() == 0
 
 
 def test_character_model_sums_to_one(spark):

@@ -282,16 +282,22 @@ def identify(
     text: str = "text",
     lang: str = "lang",
     least_score: float = 0.5,
+    most_texts: int = 200_000,
     most_sequences: int = 2_000_000,
 ) -> DataFrame:
     """(id, lang_pred, score, rejected) for every row of ``docs``, learned from the labelled rows where ``learn`` holds.
 
+    Of more than ``most_texts`` labelled rows, about as many of each language as its share are
+    drawn to learn from, by a hash of their ids, so that models keep a size that can be sent
+    at once and all texts are read once.
     ``most_sequences`` bounds what is sent to the tasks at once, not what is used:
     larger models are sent in parts, for each of which the texts are read again.
     """
     label = F.when(F.lit(True) if learn is None else learn, F.col(lang).cast("string"))
     asked = docs.select(F.col(id).alias("id"), label.alias("label"), F.col(text).alias("text"))
-    tables = fit(asked, "text", "label")
+    n = asked.where("label is not null").count()
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * n < F.lit(most_texts) * 1_000_000
+    tables = fit(asked.where(drawn) if n > most_texts else asked, "text", "label")
     if not tables.langs:
         nothing = F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
         return asked.select(F.col("id").alias(id), *nothing)

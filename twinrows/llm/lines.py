@@ -11,9 +11,9 @@ the table.
 
 Documents look their lines up in the filters. Other lines that a filter wrongly
 claims are found by asking it for every line of the exact table once; the
-filters and these exceptions together give exact answers. Both are sent to all
-tasks only while they are smaller than ``most_bytes``. Beyond that, documents
-are joined with the exact table instead, with the same result.
+filters and these exceptions together give exact answers. While both are smaller
+than ``most_bytes`` they are sent to all tasks. Beyond that the filters stay where
+they are, and the hashes of the documents' lines are sent to them (:func:`claimed_lines`).
 
 A line is compared without ASCII blanks at its ends and with A-Z in lower case,
 by a 128-bit hash. Blank lines are never removed. A null text stays null; null
@@ -207,6 +207,36 @@ def lookup(counts: DataFrame, filters: DataFrame, common: int, shards: int, most
     return found
 
 
+def claimed_lines(lines: DataFrame, filters: DataFrame, shards: int, copies: int) -> DataFrame:
+    """The rows of ``lines`` (key, a, b) that the filters claim; each is looked up by a task that holds its shard.
+
+    Lines that many documents have would all go to one task, so every filter is copied
+    to ``copies`` tasks and the lines of a shard are dealt over these. A task holds
+    one filter at a time: it comes before its lines.
+    """
+    asked = lines.select("key", "a", "b", shard_of(shards).alias("shard"), F.pmod(F.xxhash64("key", "b"), F.lit(copies)).alias("copy"))
+    held = filters.select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"), "slots")
+    placed = asked.unionByName(held, allowMissingColumns=True).repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("slots").isNull())
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, shard = None, None
+        for batch in batches:
+            shards_of = batch["shard"].to_numpy()
+            starts = np.flatnonzero(batch["slots"].is_valid().to_numpy(zero_copy_only=False))
+            for start, end in zip([0, *(starts + 1)], [*starts, len(batch)], strict=True):
+                if start and start - 1 in starts:
+                    shard = shards_of[start - 1]
+                    found = Lookup({0: np.frombuffer(batch["slots"][start - 1].as_py(), np.uint32).reshape(-1, LANES)}, 1)
+                own = batch.slice(start, end - start)
+                if found is None or not len(own):
+                    continue
+                pairs = np.column_stack([own["a"].to_numpy(), own["b"].to_numpy()])
+                claimed = found.claims(pairs) & (own["shard"].to_numpy() == shard)
+                yield own.filter(pa.array(claimed)).select(["key", "a", "b"])
+
+    return placed.select("key", "a", "b", "shard", "slots").mapInArrow(look_up, "key string, a long, b long")
+
+
 def _without(text: str | None, dropped: np.ndarray, lines: list[bytes]) -> tuple[str | None, int, int]:
     gone = int(dropped.sum())
     if gone:
@@ -215,18 +245,25 @@ def _without(text: str | None, dropped: np.ndarray, lines: list[bytes]) -> tuple
 
 
 def drop_common_lines(
-    docs: DataFrame, text: str = "text", common: int = 10, shard_lines: int = 100_000, most_bytes: int = 64 << 20
+    docs: DataFrame,
+    text: str = "text",
+    common: int = 10,
+    shard_lines: int = 100_000,
+    most_bytes: int = 64 << 20,
+    task_lines: int = 5_000_000,
 ) -> DataFrame:
     """``docs`` without the lines that at least ``common`` of them contain, and how many lines each had and lost.
 
-    Each filter holds about ``shard_lines`` lines, so no task builds a large one.
+    Each filter holds about ``shard_lines`` lines, so no task builds a large one. Where the
+    filters are not sent to all tasks, each looks up about ``task_lines`` lines.
     """
     counts = stored(count_lines(docs, text), "line-counts")
     shards = 1 + counts.where(F.col("n") >= common).count() // shard_lines
     filters = stored(updated_filters(None, None, counts, common, shards), "line-filters")
     found = lookup(counts, filters, common, shards, most_bytes)
     if found is None:
-        return _drop_by_join(docs, text, counts.where(F.col("n") >= common))
+        looked_up = counts.agg(F.sum("n")).first()[0]
+        return _drop_where_filters_are(docs, text, counts.where(F.col("n") < common), filters, shards, 1 + looked_up // (shards * task_lines))
     sent = docs.sparkSession.sparkContext.broadcast(found)
 
     @F.pandas_udf(DROPPED)
@@ -241,8 +278,8 @@ def drop_common_lines(
     return _placed(docs.withColumn("__lines", drop.asNondeterministic()(text)), text)
 
 
-def _drop_by_join(docs: DataFrame, text: str, common: DataFrame) -> DataFrame:
-    """The same by joins. What a document loses depends on its text alone, so equal texts share one row."""
+def _drop_where_filters_are(docs: DataFrame, text: str, rare: DataFrame, filters: DataFrame, shards: int, copies: int) -> DataFrame:
+    """The same with lookups by shard. What a document loses depends on its text alone, so equal texts share one row."""
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +298,11 @@ def _drop_by_join(docs: DataFrame, text: str, common: DataFrame) -> DataFrame:
 
     keyed = docs.withColumn("__key", F.sha2(text, 256))
     lines = keyed.where(F.length(text) > 0).select("__key", F.col(text).cast("binary")).mapInArrow(lines_of, "key string, a long, b long")
-    gone = lines.distinct().join(common, ["a", "b"]).groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("__gone"))
+    wrong = claimed_lines(rare.select(F.lit("").alias("key"), "a", "b"), filters, shards, 1)
+    claimed = claimed_lines(lines.distinct(), filters, shards, copies)
+    # Written first, so that Spark can split the rows of a line that very many texts have.
+    common = claimed.join(stored(wrong.select("a", "b"), "line-exceptions"), ["a", "b"], "left_anti")
+    gone = common.groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("__gone"))
     gone = stored(gone.withColumnRenamed("key", "__key"), "common-lines")
     joined = keyed.join(gone, "__key", "left")
     return _placed(joined.withColumn("__lines", drop.asNondeterministic()(text, "__gone")).drop("__key", "__gone"), text)
