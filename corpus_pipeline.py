@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)``; its result is written as Parquet and
 read again as the next stage's ``docs``. All stages but the last return the
 columns of ``documents``. A text that changes gets its length in ``n_chars`` anew.
+
+Quality rules drop null, empty and short texts. The later stages keep those that they are
+given: they have no line, no near copy and no benchmark item. Repeated rows are near copies of each
+other only if their ids differ. Rows without an id stay. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,9 +18,12 @@ from twinrows.llm import benchmarks, lines, packing, quality, simhash
 from twinrows.session import stored
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python a thousand at a time; they are long, and workers keep the memory of their largest batch."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set(BATCH_ROWS, "1000")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents share; a document that has no other text goes."""
     small_batches(spark)
     found = lines.drop_common_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
     kept = found.where(~F.coalesce(emptied, F.lit(False)))
     changed = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", changed).select(*docs.columns)
@@ -65,6 +72,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; returns the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs
