@@ -67,16 +67,15 @@ class RowIdentity:
         return RowIdentity(tuple(df.columns), equality, tuple(within))
 
     def key_names(self) -> list[str]:
-        if self.equality == "text":
-            return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY, _HASH]
-        return [_HASH] + [f"{_KEY}{i}" for i in range(len(self.columns))]
+        return [f"{_KEY}w{i}" for i in range(len(self.within))] + [_KEY, _HASH]
 
     def key_columns(self, df: DataFrame) -> list[Column]:
+        groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
         if self.equality == "text":
-            groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
             return groups + text_digest(row_text(df, self.columns))
         typed = [F.col(_q(c)) for c in self.columns]
-        return [F.xxhash64(*typed).alias(_HASH)] + [c.alias(f"{_KEY}{i}") for i, c in enumerate(typed)]
+        # One struct, which is never NULL and equal if all its fields are, also NULL ones.
+        return [*groups, F.struct(*[c.alias(f"c{i}") for i, c in enumerate(typed)]).alias(_KEY), F.xxhash64(*typed).alias(_HASH)]
 
     def with_key(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(_q(c)) for c in self.columns], *self.key_columns(df))
@@ -144,11 +143,8 @@ class ExactComparison:
         keys = self.identity.key_names()
         found = counts.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_found"))
         rows = self.identity.with_key(self.sides[side])
-        if self.identity.equality == "text" and not self.identity.within:
-            # Digests are never NULL; other keys need NULL-safe equality.
-            rows = rows.join(found, keys)
-        else:
-            rows = null_safe_join(rows, found, keys)
+        # Only groups can be NULL.
+        rows = null_safe_join(rows, found, keys) if self.identity.within else rows.join(found, keys)
         return rows.select(*[F.col(_q(c)) for c in self.identity.columns], f"__twr_found.{N_SOURCE}", f"__twr_found.{N_TARGET}")
 
     def _rows(self, side: str, wanted: Column) -> DataFrame:
@@ -181,10 +177,7 @@ class ExactComparison:
         if not identity.within:
             return identity.drop_key(self._with_counts(SOURCE, stored(matched.orderBy(_HASH).limit(n), "sampled-rows"))).limit(n)
         groups = list(identity.within)
-        if identity.equality == "text":
-            group_keys = identity.key_names()[: len(groups)]
-        else:
-            group_keys = [f"{_KEY}{identity.columns.index(g)}" for g in groups]
+        group_keys = identity.key_names()[: len(groups)]
         found = self._with_counts(SOURCE, stored(top_per_group(matched, group_keys, [F.col(_HASH)], n), "sampled-rows"))
         by_hash = [F.xxhash64(*[F.col(_q(c)) for c in identity.columns])]
         return top_per_group(identity.drop_key(found), groups, by_hash, n)
