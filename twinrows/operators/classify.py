@@ -31,9 +31,13 @@ def _q(name: str) -> str:
 
 
 class SimilarityClassification:
-    """Unmatched rows of both sides, each marked similar or only-in."""
+    """Unmatched rows of both sides, each marked similar or only-in.
 
-    def __init__(self, comparison: ExactComparison, threshold=Fraction(1, 2), cache: bool = True):
+    ``similar`` may hold per side the identifiers already known to have a similar row
+    opposite; then nothing is searched, and there are no pairs or best scores.
+    """
+
+    def __init__(self, comparison: ExactComparison, threshold=Fraction(1, 2), cache: bool = True, similar: dict[str, DataFrame] | None = None):
         self.columns = list(comparison.identity.columns)
         self.within = list(comparison.identity.within)
         self.threshold = as_fraction(threshold)
@@ -41,17 +45,22 @@ class SimilarityClassification:
         self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns))
         if cache:
             self.unmatched = self.unmatched.persist()
-        src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
-        tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
-        self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
-        self.classified = {side: self._classify(side_no, side) for side_no, side in enumerate((SOURCE, TARGET))}
+        if similar is None:
+            src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
+            tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
+            self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
+            similar = {
+                side: self.index.sets.join(self.index.partnered(side_no, self.threshold), SET_ID)
+                for side_no, side in enumerate((SOURCE, TARGET))
+            }
+        self.classified = {side: self._classify(side, similar[side]) for side in (SOURCE, TARGET)}
         if cache:
             self.classified = {side: rows.persist() for side, rows in self.classified.items()}
 
-    def _classify(self, side_no: int, side: str) -> DataFrame:
+    def _classify(self, side: str, partnered: DataFrame) -> DataFrame:
         """The unmatched rows of a side, each marked whether a similar row lies opposite."""
         keys = [*self.within, IDENT]
-        similar = self.index.sets.join(self.index.partnered(side_no, self.threshold), SET_ID).select(*map(_q, keys), F.lit(True).alias(SIMILAR))
+        similar = partnered.select(*map(_q, keys), F.lit(True).alias(SIMILAR))
         rows = null_safe_join(self.unmatched.where(F.col(SIDE) == side), similar, keys, "left")
         return rows.withColumn(SIMILAR, F.coalesce(SIMILAR, F.lit(False)))
 

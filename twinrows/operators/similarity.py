@@ -124,6 +124,16 @@ def numbered(exploded: DataFrame) -> DataFrame:
     return exploded.join(stored(counts.withColumn("no", F.monotonically_increasing_id()), "token-counts"), "token")
 
 
+def ranked_sets(exploded: DataFrame, groups=()) -> DataFrame:
+    """Per set its tokens as numbers, rarest first, with their counts, and its signature.
+
+    ``exploded`` has a row per set and token, with the token's number ``no`` and counts ``cnt``, ``c0`` and ``c1``.
+    """
+    token = F.struct("cnt", "no", "c0", "c1")
+    bits = [F.bit_or(F.expr(f"if(no & 64 = {64 * k}, shiftleft(1L, int(no & 63)), 0L)")).alias(name) for k, name in enumerate(SIGNATURE)]
+    return exploded.groupBy(SIDE_NO, SET_ID, *groups, SIZE).agg(F.sort_array(F.collect_list(token)).alias(RANKED), *bits)
+
+
 @dataclass
 class TokenIndex:
     """Token sets of one or two sides, ranked once and reused by every join.
@@ -145,14 +155,7 @@ class TokenIndex:
             sides = sides.unionByName(right_sets.select(F.lit(1).alias(SIDE_NO), *groups, IDENT, TOKENS, SIZE))
         sets = stored(sides.withColumn(SET_ID, F.monotonically_increasing_id()), "token-sets")
         exploded = sets.select(SIDE_NO, SET_ID, *groups, SIZE, F.explode(TOKENS).alias("token"))
-        token = F.struct("cnt", "no", "c0", "c1")
-        bits = [F.bit_or(F.expr(f"if(no & 64 = {64 * k}, shiftleft(1L, int(no & 63)), 0L)")).alias(name) for k, name in enumerate(SIGNATURE)]
-        ranked = (
-            numbered(exploded)
-            .groupBy(SIDE_NO, SET_ID, *groups, SIZE)
-            .agg(F.sort_array(F.collect_list(token)).alias(RANKED), *bits)
-        )
-        return TokenIndex(sets, stored(ranked, "token-index"), right_sets is not None, tuple(within))
+        return TokenIndex(sets, stored(ranked_sets(numbered(exploded), groups), "token-index"), right_sets is not None, tuple(within))
 
     def _prefixes(self, side_no: int, end: str, t: Fraction, sids: DataFrame | None, lists: bool) -> DataFrame:
         """One row per set of a side and token of its prefix; all names but the token's end in ``end``."""
@@ -193,9 +196,9 @@ class TokenIndex:
         left, right, cond = self._meeting(t, left_sids, right_sids, lists=False)
         return left.join(right, cond).select("sid_l", "sid_r").distinct()
 
-    def partnered(self, side_no: int, t: Fraction) -> DataFrame:
+    def partnered(self, side_no: int, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None) -> DataFrame:
         """(sid): the sets of one of two sides that score at least ``t`` with any set of the other."""
-        left, right, cond = self._meeting(t, None, None, lists=True)
+        left, right, cond = self._meeting(t, left_sids, right_sids, lists=True)
         shared = F.size(F.array_intersect("tokens_l", "tokens_r"))
         cond = cond & reaches(shared, F.col("n_l") + F.col("n_r") - shared, t)
         mine, other, sid = (left, right, "sid_l") if side_no == 0 else (right, left, "sid_r")

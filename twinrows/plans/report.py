@@ -19,7 +19,7 @@ reach the driver.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from fractions import Fraction
 from functools import reduce
@@ -70,6 +70,8 @@ class Reconciliation:
     rows paired once each) or ``"bag"`` (every copy paired). ``within`` names group
     columns: rows of different groups are never matched, scored or paired. With
     ``check_names=False``, tables whose column names differ are compared by position.
+    ``similar``, called with the exact comparison, may return per side the identifiers
+    known to have a similar row opposite, which saves the search for them.
     """
 
     def __init__(
@@ -84,6 +86,7 @@ class Reconciliation:
         check_names: bool = True,
         within: Sequence[str] = (),
         rows_per_file: int = ROWS_PER_FILE,
+        similar: Callable[[exact.ExactComparison], dict[str, DataFrame]] | None = None,
     ):
         if residual not in ("distinct", "bag"):
             raise ValueError("residual must be 'distinct' or 'bag'")
@@ -92,7 +95,7 @@ class Reconciliation:
         self.within = list(within)
         self.exact = exact.ExactComparison(source, self.target, equality, self.within)
         self.exact.settle()
-        self.similarity = SimilarityClassification(self.exact, threshold)
+        self.similarity = SimilarityClassification(self.exact, threshold, similar=similar and similar(self.exact))
         rows = self.similarity.residual_distinct() if residual == "distinct" else self.similarity.residual_bag()
         self.columns = list(source.columns)
         self.ranked = pairing.rank_residual(rows, self.columns, self.within)

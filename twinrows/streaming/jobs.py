@@ -25,6 +25,7 @@ again, it continues where it stopped; by default it starts afresh.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,44 +249,49 @@ def stream_only_in_target(spark: SparkSession, folder: str, out: str | None = No
 
 
 def stream_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The six report sections, rewritten as target rows arrive.
+    """The six report sections, rewritten after every batch of target rows.
 
     Each batch is first stored under its batch id, and a replayed batch is not
-    stored again. The report is rebuilt from all stored batches after batch 0, 1,
-    2, 4, 8 and so on, and once more when nothing is left to read. The rows double
-    from one rebuild to the next, so all of them together cost about as much as
-    three of the whole table, however many batches there are.
+    stored again. Then its rows are counted with all others, and only rows whose
+    verdict can have changed are searched for a similar row
+    (:class:`twinrows.streaming.upkeep.KeptPartners`).
 
-    While the edited rows of the two sides are still unequal in number the previous
+    While the edited rows of the two sides are unequal in number the previous
     report stays in place; the job fails, stating both counts, if they are still
     unequal once everything has arrived.
     """
-    from twinrows.operators.pairing import ResidualSizeMismatch
-    from twinrows.plans.report import Reconciliation, current_run
-
     source = read_table(spark, folder, SOURCE_RECORDS)
     raw_like = read_table(spark, folder, TARGET_RECORDS)
     raw = read_stream(spark, stream_glob(folder, TARGET_RECORDS), raw_like)
-    out = out or scratch_path(spark, "stream-reconcile")
+    return reconcile_stream(source, raw, raw_like, out or scratch_path(spark, "stream-reconcile"))
+
+
+def reconcile_stream(source: DataFrame, stream: DataFrame, like: DataFrame, out: str) -> DataFrame:
+    """Keep the report under ``out/report`` current while ``stream``, with the columns of ``like``, arrives."""
+    from twinrows.operators.pairing import ResidualSizeMismatch
+    from twinrows.plans.report import Reconciliation, current_run
+    from twinrows.streaming.upkeep import KeptPartners
+
+    spark = source.sparkSession
     store = _batch_writer(spark, f"{out}/arrived")
+    partners = KeptPartners(spark, f"{out}/partners")
     reported = False
 
-    def rebuild() -> None:
-        arrived = read_batches(spark, f"{out}/arrived", raw_like).drop(BATCH)
-        Reconciliation(source, arrived).write(f"{out}/report")
+    def report(batch_id: int | None) -> None:
+        arrived = read_batches(spark, f"{out}/arrived", like).drop(BATCH)
+        known = None if batch_id is None else partial(partners.update, batch_id=batch_id)
+        Reconciliation(source, arrived, similar=known).write(f"{out}/report")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         nonlocal reported
         store(batch, batch_id)
-        reported = False
-        if batch_id & (batch_id - 1) == 0:
-            try:
-                rebuild()
-                reported = True
-            except ResidualSizeMismatch:
-                pass  # more rows may still even the sides out
-
-    drain(raw.writeStream.foreachBatch(take), f"{out}/checkpoint")
+        try:
+            report(batch_id)
+            reported = True
+        except ResidualSizeMismatch:
+            reported = False  # more rows may still even the sides out
+
+    drain(stream.writeStream.foreachBatch(take), f"{out}/checkpoint")
     if not reported:
-        rebuild()
+        report(read_batches(spark, f"{out}/arrived", like).agg(F.max(BATCH)).first()[0])
     return spark.read.parquet(f"{current_run(spark, f'{out}/report')}/manifest")
