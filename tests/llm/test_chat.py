@@ -47,5 +47,45 @@ def test_windows_keep_to_the_budget(spark):
     assert max(r.n for r in tokens.collect()) <= 200
 
 
+def test_long_conversations_are_cut_into_stretches(spark):
+    lengths = {1: 23, 2: 5, 3: 10, None: 12}
+    # Made-up turns. Those without an id all have the same number.
+    rows = [
+        (k, 0 if k is None else n, "system" if n == 0 and k == 1 else ("user", "assistant")[n % 2], f"{n:02} " + "word " * (n % 4))
+        for k, length in lengths.items()
+        for n in range(length)
+    ]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, budget=60, stretch=5).select("*", chat.read_turns(F.col("text")).alias("turns"))
+    fresh, numbers = defaultdict(list), defaultdict(list)
+    for r in windows.orderBy("conv_id", "window").collect():
+        read = [tuple(t) for t in r.turns]
+        context, own = read[: r.n_context], read[r.n_context :]
+        if r.conv_id == 1 and r.window:
+            assert context[0][0] == "system"
+            context = context[1:]
+        # What is repeated directly precedes the window.
+        assert len(context) <= 2 and context == fresh[r.conv_id][len(fresh[r.conv_id]) - len(context) :]
+        assert r.window == 0 or context
+        fresh[r.conv_id] += own
+        numbers[r.conv_id].append(r.window)
+    for k in lengths:
+        said = sorted((n, role, text) for id, n, role, text in rows if id == k)
+        assert fresh[k] == [(role, text) for _, role, text in said]
+        assert len(set(numbers[k])) == len(numbers[k])
+        assert {n // 5 for n in numbers[k]} == set(range((lengths[k] + 4) // 5))
+
+
+def test_turns_of_one_conversation_reach_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("1L as conv_id", "id as turn", "'user' as role", "'same' as text")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        spread = chat.chat_windows(rows, stretch=100).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert len(spread) > 4
+
+
 def test_no_conversations(spark):
     assert jobs.formatted_conversations(frame(spark).limit(0)).count() == 0
