@@ -244,8 +244,9 @@ def stream_only_in_target(spark: SparkSession, folder: str, out: str | None = No
 
     source = read_table(spark, folder, SOURCE_RECORDS)
     arrived = _arrived_target(spark, folder, out or scratch_path(spark, "stream-only-in-target"))
-    found = SimilarityClassification(exact.ExactComparison(source, arrived))
-    return found.only_in(exact.TARGET)
+    comparison = exact.ExactComparison(source, arrived)
+    comparison.settle()
+    return SimilarityClassification(comparison, cache=False).only_in(exact.TARGET)
 
 
 def stream_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
