@@ -113,7 +113,7 @@ def learned_pair_matcher(spark: SparkSession, folder: str) -> DataFrame:
 
     Reviews whose id is divisible by 5 are held out and never trained on.
     """
-    pairs = review_pairs(spark, folder).where(F.col("is_same_record").isNotNull()).persist()
+    pairs = stored(review_pairs(spark, folder).where(F.col("is_same_record").isNotNull()), "review-pairs")
     held_out = F.col("review_id") % 5 == 0
     model = learning.train_matcher(pairs.where(~held_out), "features", "is_same_record")
     return learning.predict(model, pairs.where(held_out), "features").select("review_id", "p_same")
