@@ -73,5 +73,5 @@ def test_a_table_against_itself_has_no_differences(spark):
     rng = random.Random(6)
     src = spark.createDataFrame(_table(rng, 60), SCHEMA)
     sim = SimilarityClassification(exact.ExactComparison(src, src))
-    assert sim.classified.count() == 0
+    assert [rows.count() for rows in sim.classified.values()] == [0, 0]
     assert sim.similar_pairs().count() == 0
