@@ -219,6 +219,13 @@ def test_models_sent_in_parts_score_as_whole_ones(spark):
     assert drawn.count() == len(rows) and drawn.where("lang_pred is null").count() == 0
 
 
+def test_languages_are_learned_from_thousands_of_drawn_texts(spark):
+    # Made-up texts, more of them than are drawn.
+    frame = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 'kalo mira', 'schein unger') as text", "if(id % 2 = 0, 'xx', 'yy') as label")
+    found = languages.identify(frame, lang="label", id="id", most_texts=3000)
+    assert found.where("lang_pred = if(id % 2 = 0, 'xx', 'yy')").count() == 4000
+
+
 def test_character_model_sums_to_one(spark):
     frame = spark.createDataFrame([("abac abad", "l"), ("bad cab", "l")], "text string, lang string")
     model = languages.train(frame)

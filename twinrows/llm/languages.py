@@ -296,7 +296,8 @@ def identify(
     label = F.when(F.lit(True) if learn is None else learn, F.col(lang).cast("string"))
     asked = docs.select(F.col(id).alias("id"), label.alias("label"), F.col(text).alias("text"))
     n = asked.where("label is not null").count()
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * n < F.lit(most_texts) * 1_000_000
+    # Multiplied here, as Spark would multiply two ints as an int, which this exceeds.
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * n < F.lit(most_texts * 1_000_000)
     tables = fit(asked.where(drawn) if n > most_texts else asked, "text", "label")
     if not tables.langs:
         nothing = F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
