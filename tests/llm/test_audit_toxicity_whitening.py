@@ -110,6 +110,8 @@ def test_toxic_texts_are_found(spark, odd, empty):
     found = toxicity.score(docs, model).where("doc_id >= 1000").toPandas()
     assert ((found.score >= 0.5) == (found.truth == 1)).mean() > 0.98
     assert "viiiain" in toxicity.learn(docs, labels, most_texts=500).lexicon.weights
+    many = labels.unionAll(labels).unionAll(labels)
+    assert "viiiain" in toxicity.learn(docs, many, most_texts=2500).lexicon.weights
 
     scores = toxicity.score(odd, model)
     assert scores.columns == [*odd.columns, "score"] and scores.where("score between 0 and 0.5").count() == odd.count()

@@ -212,7 +212,7 @@ def learn(
     n = known.count()
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     # Bounded by most_texts, so the ids can go to every task and the texts stay where they are.
-    drawn = F.broadcast(known.where(share * n < F.lit(most_texts) * 1_000_000) if n > most_texts else known)
+    drawn = F.broadcast(known.where(share * n < F.lit(most_texts * 1_000_000)) if n > most_texts else known)
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).cast("int")
 
     @F.pandas_udf("string")
