@@ -117,3 +117,13 @@ def test_rows_that_are_not_wanted_are_not_shuffled(spark):
         found.collect()
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "LeftOuter" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_rows_are_sifted_before_they_are_shuffled(spark):
+    same = spark.range(2000).selectExpr("id", "concat('t', id) as text")
+    left, right = (same.unionAll(spark.sql(f"select {k}L, null union all select {k}L, null")) for k in (-1, -2))
+    compared = exact.ExactComparison(left, right)
+    keyed = compared.identity.with_key(left)
+    wanted = compared.counts.where("n_source = 0 or n_target = 0")
+    assert 2 <= exact.maybe_among(keyed, wanted).count() < 20
+    assert sorted((r.side, r.id) for r in compared.unmatched().collect()) == [("source", -1)] * 2 + [("target", -2)] * 2

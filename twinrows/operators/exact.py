@@ -42,6 +42,8 @@ ROW_TEXT = "row_text"
 _KEY = "__twr_key"
 #: Part of every row key: a 64-bit hash of the row, never NULL.
 _HASH = _KEY + "_hash"
+#: Places of the map of wanted rows that goes to every task, 64 to a word. It takes some 30 MB at most, for any number of rows.
+PLACES = 1 << 26
 
 
 def _q(name: str) -> str:
@@ -138,11 +140,16 @@ class ExactComparison:
         # The condition holds for all written keys; Spark builds Bloom filters only from filtered tables.
         return self._with_counts(side, stored(self.counts.where(wanted), "wanted-rows").where(wanted))
 
-    def _with_counts(self, side: str, counts: DataFrame) -> DataFrame:
-        """Rows of ``side``, every copy, whose key is in ``counts``, a table read from files."""
+    def _with_counts(self, side: str, counts: DataFrame, sift: bool = False) -> DataFrame:
+        """Rows of ``side``, every copy, whose key is in ``counts``, a table read from files.
+
+        With ``sift``, most other rows are dropped before any are shuffled, which pays where few are wanted.
+        """
         keys = self.identity.key_names()
         found = counts.select(*keys, F.struct(N_SOURCE, N_TARGET).alias("__twr_found"))
         rows = self.identity.with_key(self.sides[side])
+        if sift:
+            rows = maybe_among(rows, counts)
         # Only groups can be NULL.
         rows = null_safe_join(rows, found, keys) if self.identity.within else rows.join(found, keys)
         return rows.select(*[F.col(_q(c)) for c in self.identity.columns], f"__twr_found.{N_SOURCE}", f"__twr_found.{N_TARGET}")
@@ -191,14 +198,28 @@ class ExactComparison:
         return self._rows(TARGET, F.col(N_TARGET) > 1)
 
     def unmatched(self) -> DataFrame:
-        """Unmatched rows of both sides with ``side`` and the row columns."""
-        tagged = [
-            rows.select(F.lit(side).alias(SIDE), "*")
-            for side, rows in ((SOURCE, self.source_unmatched()), (TARGET, self.target_unmatched()))
-        ]
+        """Unmatched rows of both sides with ``side`` and the row columns. Both sides share one count."""
+        if self.notable is not None:
+            parts = {SOURCE: self.source_unmatched(), TARGET: self.target_unmatched()}
+        else:
+            counts = stored(self.counts.where((F.col(N_SOURCE) == 0) | (F.col(N_TARGET) == 0)), "wanted-rows")
+            parts = {
+                side: self.identity.drop_key(self._with_counts(side, counts.where(F.col(missing) == 0), sift=True))
+                for side, missing in ((SOURCE, N_TARGET), (TARGET, N_SOURCE))
+            }
+        tagged = [rows.select(F.lit(side).alias(SIDE), "*") for side, rows in parts.items()]
         return tagged[0].unionByName(tagged[1])
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose hash falls on a place that a hash of ``wanted`` takes: all with a wanted key and few others."""
+    place = F.pmod(_HASH, F.lit(PLACES))
+    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, int(pmod({_HASH}, 64)))")
+    taken = wanted.groupBy(word.alias("__twr_word")).agg(F.bit_or(bit).alias("__twr_bits"))
+    here = (word == F.col("__twr_word")) & (F.col("__twr_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(taken), here, "left_semi")
+
+
 def top_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int, salts: int = 64) -> DataFrame:
     """The first ``n`` rows of every group by ``order``, in two skew-safe steps."""
     gcols = [F.col(_q(g)) for g in groups]
