@@ -115,3 +115,14 @@ def test_rows_of_a_token_that_all_have_spread_over_tasks(spark):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert sum(r.n for r in tasks) == 40_000 and max(r.n for r in tasks) < 20_000
+
+
+def test_partner_search_moves_slim_rows_first(spark):
+    """Sets that meet their partner at a rare token are settled before token lists are sent along."""
+    sides = [_sets(spark, {f"{side}{k}": {f"r{k}", f"s{k}", f"t{k}", "h", f"{side}{k}"} for k in range(300)}) for side in "LR"]
+    index = TokenIndex.build(*sides)
+    for side_no in (0, 1):
+        looks = index._looks(side_no, Fraction(1, 2), None, None)
+        assert looks.count() <= 300 * similarity.FIRST_LOOKS
+        assert index._verified(looks, Fraction(1, 2)).count() == 300
+        assert index.partnered(side_no, Fraction(1, 2)).count() == 300

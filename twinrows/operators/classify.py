@@ -42,15 +42,15 @@ class SimilarityClassification:
         self.within = list(comparison.identity.within)
         self.threshold = as_fraction(threshold)
         unmatched = comparison.unmatched()
+        # Every result reads these rows several times, and finding them takes a pass over both tables.
+        unmatched = stored(unmatched, "unmatched-rows")
         self.unmatched = unmatched.withColumn(IDENT, identifier(unmatched, self.columns))
-        if cache:
-            self.unmatched = self.unmatched.persist()
         if similar is None:
             src_sets = token_sets(self.unmatched.where(F.col(SIDE) == SOURCE), self.columns, self.within)
             tgt_sets = token_sets(self.unmatched.where(F.col(SIDE) == TARGET), self.columns, self.within)
             self.index = TokenIndex.build(src_sets, tgt_sets, self.within)
             similar = {
-                side: self.index.sets.join(self.index.partnered(side_no, self.threshold), SET_ID)
+                side: self.index.sets.join(stored(self.index.partnered(side_no, self.threshold), "partnered-sets"), SET_ID)
                 for side_no, side in enumerate((SOURCE, TARGET))
             }
         self.classified = {side: self._classify(side, similar[side]) for side in (SOURCE, TARGET)}
@@ -66,7 +66,7 @@ class SimilarityClassification:
 
     def release(self) -> None:
         """Drop the cached intermediates once every result has been written."""
-        for df in (self.unmatched, *self.classified.values()):
+        for df in self.classified.values():
             df.unpersist()
 
     @cached_property

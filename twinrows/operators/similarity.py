@@ -27,9 +27,11 @@ its pairs would still meet in one task, so such tokens are tiled: the token's ro
 buckets it must meet, so every pair is produced exactly once, in one of
 ``a x b`` tasks of bounded size.
 
-Whether a set has any partner takes a semi join with the same conditions
-(:meth:`TokenIndex.partnered`). It stops at the first partner, so a thousand sets that
-are all alike on both sides cost thousands of comparisons, not a million pairs.
+Whether a set has any partner takes less (:meth:`TokenIndex.partnered`). Each set is first
+compared with one set of the other side for each of its rarest tokens. That finds a partner for nearly
+all sets that have one, also where a thousand sets are all alike on both sides, and
+the data moved grows with the number of sets only. The other sets take a semi join with the
+conditions above, which builds no pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinrows.functions.joins import null_safe_join
 from twinrows.functions.text import identifier, tokens
 from twinrows.session import materialize, stored
 
@@ -54,6 +57,9 @@ SIGNATURE = ("bits0", "bits1")
 # Candidate pairs one task may produce for a single token before the token's
 # rows are tiled over several tasks.
 PAIRS_PER_TASK = 2_000_000
+# Tokens of a set for each of which it is compared with one set of the other side
+# before its partners are searched for.
+FIRST_LOOKS = 3
 
 
 def as_fraction(threshold) -> Fraction:
@@ -158,16 +164,23 @@ class TokenIndex:
         return TokenIndex(sets, stored(ranked_sets(numbered(exploded), groups), "token-index"), right_sets is not None, tuple(within))
 
     def _prefixes(self, side_no: int, end: str, t: Fraction, sids: DataFrame | None, lists: bool) -> DataFrame:
-        """One row per set of a side and token of its prefix; all names but the token's end in ``end``."""
+        """One row per set of a side and token of its prefix that the other side has; all names but the token's end in ``end``.
+
+        With ``lists``, each has the set's tokens from that one on. At the first token that two sets share, these hold all they share.
+        """
         rows = self.ranked.where(F.col(SIDE_NO) == side_no)
         if sids is not None:
             rows = rows.join(sids, SET_ID, "left_semi")
         groups = [F.col(_q(w)).alias(f"__twr_w{i}{end}") for i, w in enumerate(self.within)]
         kept = [F.col(c).alias(f"{c}{end}") for c in (SET_ID, SIZE, *SIGNATURE)]
-        if lists:
-            kept.append(F.col(f"{RANKED}.no").alias(f"{TOKENS}{end}"))
         prefix = F.posexplode(F.slice(RANKED, F.lit(1), prefix_length(F.col(SIZE), t))).alias("at", "token")
-        return rows.select(*groups, *kept, prefix).withColumn(f"after{end}", F.col(f"{SIZE}{end}") - F.col("at") - 1)
+        met = F.col(f"token.c{1 - side_no}") > 0 if self.two_sided else F.col("token.c0") > 1
+        if lists:
+            kept.append(F.col(f"{RANKED}.no").alias("all"))
+        found = rows.select(*groups, *kept, prefix).where(met).withColumn(f"after{end}", F.col(f"{SIZE}{end}") - F.col("at") - 1)
+        if lists:
+            found = found.withColumn(f"{TOKENS}{end}", F.slice("all", F.col("at") + 1, F.col(f"{SIZE}{end}"))).drop("all")
+        return found.drop("at")
 
     def _meeting(self, t: Fraction, left_sids: DataFrame | None, right_sids: DataFrame | None, lists: bool) -> tuple[DataFrame, DataFrame, Column]:
         """The prefixes of both sides, tiled, and the condition under which two rows may be similar."""
@@ -196,17 +209,45 @@ class TokenIndex:
         left, right, cond = self._meeting(t, left_sids, right_sids, lists=False)
         return left.join(right, cond).select("sid_l", "sid_r").distinct()
 
+    def _looks(self, side_no: int, t: Fraction, mine: DataFrame | None, other: DataFrame | None) -> DataFrame:
+        """Pairs (sid_l, sid_r) of every set of a side with one set of the other for each of its rarest tokens found there."""
+        sids, ends = (mine, other), ("_l", "_r") if side_no == 0 else ("_r", "_l")
+        groups = [f"__twr_w{i}" for i in range(len(self.within))]
+        sides = []
+        for no, rows_of in zip((side_no, 1 - side_no), sids):
+            rows = self.ranked.where(F.col(SIDE_NO) == no)
+            if rows_of is not None:
+                rows = rows.join(rows_of, SET_ID, "left_semi")
+            prefix = F.slice(RANKED, F.lit(1), prefix_length(F.col(SIZE), t))
+            met = F.transform(F.filter(prefix, lambda x: x[f"c{1 - no}"] > 0), lambda x: x["no"])
+            named = [F.col(_q(w)).alias(g) for w, g in zip(self.within, groups)]
+            sides.append(rows.select(*named, SET_ID, F.explode(F.slice(met, 1, FIRST_LOOKS) if no == side_no else met).alias("token")))
+        one = sides[1].groupBy(*groups, "token").agg(F.min(SET_ID).alias(f"{SET_ID}{ends[1]}"))
+        looks = sides[0].withColumnRenamed(SET_ID, f"{SET_ID}{ends[0]}")
+        one = stored(one, "first-looks")
+        looks = null_safe_join(looks, one, [*groups, "token"]) if groups else looks.join(one, "token")
+        return looks.select("sid_l", "sid_r").distinct()
+
     def partnered(self, side_no: int, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None) -> DataFrame:
         """(sid): the sets of one of two sides that score at least ``t`` with any set of the other."""
-        left, right, cond = self._meeting(t, left_sids, right_sids, lists=True)
+        mine, other, sid = (left_sids, right_sids, "sid_l") if side_no == 0 else (right_sids, left_sids, "sid_r")
+        seen = self._verified(self._looks(side_no, t, mine, other), t).select(F.col(sid).alias(SET_ID)).distinct()
+        seen = stored(seen, "partnered-sets")
+        asked = self.ranked.where(F.col(SIDE_NO) == side_no).select(SET_ID) if mine is None else mine.select(SET_ID)
+        rest = stored(asked.join(seen, SET_ID, "left_anti"), "sets-to-search")
+        left, right, cond = self._meeting(t, *((rest, other) if side_no == 0 else (other, rest)), lists=True)
         shared = F.size(F.array_intersect("tokens_l", "tokens_r"))
         cond = cond & reaches(shared, F.col("n_l") + F.col("n_r") - shared, t)
-        mine, other, sid = (left, right, "sid_l") if side_no == 0 else (right, left, "sid_r")
-        return mine.join(other, cond, "left_semi").select(F.col(sid).alias(SET_ID)).distinct()
+        rows, others = (left, right) if side_no == 0 else (right, left)
+        found = rows.join(others, cond, "left_semi").select(F.col(sid).alias(SET_ID)).distinct()
+        return seen.unionByName(found)
 
     def verified_pairs(self, t: Fraction, left_sids: DataFrame | None = None, right_sids: DataFrame | None = None) -> DataFrame:
         """Pairs scoring at least ``t``: (sid_l, sid_r, shared, union, score)."""
-        cand = self.candidate_pairs(t, left_sids, right_sids)
+        return self._verified(self.candidate_pairs(t, left_sids, right_sids), t)
+
+    def _verified(self, cand: DataFrame, t: Fraction) -> DataFrame:
+        """The pairs among ``cand`` that score at least ``t``, with their scores."""
         lists = self.ranked.select(SET_ID, F.col(f"{RANKED}.no").alias(TOKENS), SIZE)
         for end in ("_l", "_r"):
             cand = cand.join(lists.select(*[F.col(c).alias(f"{c}{end}") for c in lists.columns]), f"{SET_ID}{end}")
