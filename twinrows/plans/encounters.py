@@ -353,6 +353,15 @@ def one_to_one_matching(spark: SparkSession, folder: str) -> DataFrame:
     return greedy_matching(residual_edges(spark, folder))
 
 
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among ``gone``, in one shuffle. Rows are grouped by text too, which tells -0.0 from 0.0."""
+    from twinrows.functions.text import row_text
+
+    tagged = rows.withColumn("__twr_gone", F.lit(False)).unionByName(gone.select(*rows.columns, F.lit(True).alias("__twr_gone")))
+    keys = [*rows.columns, F.xxhash64(row_text(rows)).alias("__twr_text")]
+    return tagged.groupBy(*keys).agg(F.max("__twr_gone").alias("__twr_gone")).where(~F.col("__twr_gone")).select(*rows.columns)
+
+
 def consolidated_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of either extract once, edited ones in their latest version.
 
@@ -371,7 +380,7 @@ def consolidated_records(spark: SparkSession, folder: str) -> DataFrame:
     edited = matches.select(
         F.when(newer, exact.TARGET).otherwise(exact.SOURCE).alias("origin"), F.when(newer, F.col("target")).otherwise(F.col("source")).alias("row")
     ).select("origin", "row.*")
-    both = comparison(spark, folder).matched_rows().distinct().select(F.lit("both").alias("origin"), "*")
+    both = without_rows(encounter_pair(spark, folder)[0], found.unmatched.where(F.col(exact.SIDE) == exact.SOURCE)).select(F.lit("both").alias("origin"), "*")
     alone = found.exclusive_rows().distinct().withColumnRenamed(exact.SIDE, "origin")
     return both.unionByName(edited).unionByName(alone)
 
