@@ -73,6 +73,12 @@ def test_best_scores_of_unmatched_rows(spark, tables):
     assert found[("target", "E5")] == 2 / 28
 
 
+def test_sweep_counts_rows_below_each_threshold_without_listing_pairs(spark, tables, monkeypatch):
+    monkeypatch.setattr(TokenIndex, "candidate_pairs", None)
+    found = {round(r.threshold * 10): (r.only_in_source, r.only_in_target) for r in encounters.threshold_sweep(spark, tables).collect()}
+    assert found == {1: (0, 1), **{k: (2, 1) for k in range(2, 8)}, 8: (3, 2), 9: (3, 2), 10: (4, 3)}
+
+
 def test_only_the_side_asked_for_is_searched(spark, tables, monkeypatch):
     searched, search = [], TokenIndex.partnered
     monkeypatch.setattr(TokenIndex, "partnered", lambda self, side_no, *rest: searched.append(side_no) or search(self, side_no, *rest))
