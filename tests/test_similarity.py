@@ -149,3 +149,13 @@ def test_partner_search_moves_slim_rows_first(spark):
         assert looks.count() <= 300 * similarity.FIRST_LOOKS
         assert index._verified(looks, Fraction(1, 2)).count() == 300
         assert index.partnered(side_no, Fraction(1, 2)).count() == 300
+
+
+def test_a_pair_found_for_one_side_settles_the_other(spark, monkeypatch):
+    sides = [_sets(spark, {f"{side}{k}": {f"r{k}", f"s{k}", f"t{k}", "h", f"{side}{k}"} for k in range(300)}) for side in "LR"]
+    index = TokenIndex.build(*sides)
+    assert index.partnered(0, Fraction(1, 2)).count() == 300
+    asked, look = [], TokenIndex._looks
+    monkeypatch.setattr(TokenIndex, "_looks", lambda self, side_no, t, mine, other: asked.append(mine) or look(self, side_no, t, mine, other))
+    assert index.partnered(1, Fraction(1, 2)).count() == 300
+    assert [rows.count() for rows in asked] == [0]
