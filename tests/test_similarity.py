@@ -159,3 +159,11 @@ def test_a_pair_found_for_one_side_settles_the_other(spark, monkeypatch):
     monkeypatch.setattr(TokenIndex, "_looks", lambda self, side_no, t, mine, other: asked.append(mine) or look(self, side_no, t, mine, other))
     assert index.partnered(1, Fraction(1, 2)).count() == 300
     assert [rows.count() for rows in asked] == [0]
+
+
+def test_identifiers_alone_are_indexed_by_their_pieces(spark):
+    sides = [spark.createDataFrame([(text,) for text in texts], "identifier string") for texts in (["a_b_c", "x_"], ["a_b_d", "_y_a"])]
+    index = TokenIndex.build(*sides)
+    assert "tokens" not in index.sets.columns
+    found = index.named(index.verified_pairs(Fraction(1, 4)), "left", "right").select("left", "right", "score").collect()
+    assert sorted(map(tuple, found)) == [("a_b_c", "a_b_d", 2 / 4), ("x_", "_y_a", 1 / 4)]
