@@ -162,3 +162,9 @@ def test_streams_end_with_the_batch_answers(spark, tables):
     assert rows(streams.stream_cast_failures(spark, tables)) == [("E4", "billed_amount", "N/A")]
     sections = {r.section: r.n_rows for r in streams.stream_reconcile(spark, tables).collect()}
     assert (sections["mismatched"], sections["only_in_source"], sections["only_in_target"]) == (2, 2, 1)
+
+
+def test_the_sweep_is_not_joined_on_whole_row_texts(spark, tables):
+    plan = encounters.threshold_sweep(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("identifier" in line for line in joins)

@@ -125,8 +125,13 @@ class SimilarityClassification:
         if that is 0, where no token is shared. Each stage leaves fewer rows for the next,
         more expensive one.
         """
+        return self._best_scores(stages, F.col(IDENT))
+
+    def _best_scores(self, stages, *names: Column) -> DataFrame:
+        """The best scores with ``names``, columns made from the identifier."""
         side = F.when(F.col(SIDE_NO) == 0, SOURCE).otherwise(TARGET).alias(SIDE)
-        return self.index.best_scores(None, stages).join(self.index.sets.select(SET_ID, IDENT), SET_ID).select(side, IDENT, "best_score")
+        named = self.index.sets.select(SET_ID, side, *names)
+        return self.index.best_scores(None, stages).select(SET_ID, "best_score").join(named, SET_ID).drop(SET_ID)
 
     def threshold_sweep(self, steps: int = 10) -> DataFrame:
         """Only-in row counts per side for thresholds 1/steps, 2/steps, ..., 1.
@@ -136,8 +141,9 @@ class SimilarityClassification:
         """
         levels = [Fraction(k, steps) for k in range(1, steps + 1)]
         stages = sorted({*[s for s in STAGES if s > levels[0]], levels[0]}, reverse=True)
-        best = self.best_scores(stages)
-        rows = self.unmatched.select(SIDE, IDENT).join(best, [SIDE, IDENT], "left")
+        digest = text_digest(F.col(IDENT))
+        best, rows = self._best_scores(stages, *digest), self.unmatched.select(SIDE, *digest)
+        rows = rows.join(best, rows.columns, "left")
         aggs = []
         for k, t in enumerate(levels):
             # A score is the double nearest to its fraction, as the threshold is, so no tie is missed.

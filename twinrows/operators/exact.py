@@ -72,7 +72,9 @@ class RowIdentity:
     def key_columns(self, df: DataFrame) -> list[Column]:
         groups = [F.col(_q(c)).alias(f"{_KEY}w{i}") for i, c in enumerate(self.within)]
         if self.equality == "text":
-            return groups + text_digest(row_text(df, self.columns))
+            digest, hashed = text_digest(row_text(df, self.columns))
+            # Half as long as bytes. The empty value never occurs, but tells Spark that the key is never NULL.
+            return [*groups, F.coalesce(F.unhex(digest), F.lit(b"")).alias(_KEY), hashed]
         typed = [F.col(_q(c)) for c in self.columns]
         # One struct, which is never NULL and equal if all its fields are, also NULL ones.
         return [*groups, F.struct(*[c.alias(f"c{i}") for i, c in enumerate(typed)]).alias(_KEY), F.xxhash64(*typed).alias(_HASH)]
