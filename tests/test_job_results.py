@@ -168,3 +168,8 @@ def test_the_sweep_is_not_joined_on_whole_row_texts(spark, tables):
     plan = encounters.threshold_sweep(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert joins and not any("identifier" in line for line in joins)
+
+
+def test_pairs_of_edited_rows_need_no_row_texts(spark, tables, monkeypatch):
+    monkeypatch.setattr(TokenIndex, "named", None)
+    assert rows(encounters.best_pairs(spark, tables)) == [(1, 1, 13 / 17), (2, 2, 14 / 15)]

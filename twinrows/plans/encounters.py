@@ -328,14 +328,13 @@ def residual_edges(spark: SparkSession, folder: str) -> DataFrame:
 def edges_between(found, ranked: DataFrame) -> DataFrame:
     """The similar pairs that ``found`` holds, between rows of the ranked residual."""
     from twinrows.functions.text import identifier
+    from twinrows.operators.similarity import IDENT, SET_ID, SIDE_NO
 
-    with_ident = ranked.withColumn("identifier", identifier(ranked, found.columns))
-    edges = found.similar_pairs()
-    for side in (exact.SOURCE, exact.TARGET):
-        rows = with_ident.where(F.col(exact.SIDE) == side)
-        edges = edges.join(
-            rows.select(F.col("ordinal").alias(f"{side}_ordinal"), F.col("identifier").alias(f"{side}_identifier")), f"{side}_identifier"
-        )
+    edges = found.pairs.select("sid_l", "sid_r", "score")
+    for side_no, (side, sid) in enumerate(((exact.SOURCE, "sid_l"), (exact.TARGET, "sid_r"))):
+        rows = ranked.where(F.col(exact.SIDE) == side).select(F.col("ordinal").alias(f"{side}_ordinal"), *exact.text_digest(identifier(ranked, found.columns)))
+        sets = found.index.sets.where(F.col(SIDE_NO) == side_no).select(F.col(SET_ID).alias(sid), *exact.text_digest(F.col(IDENT)))
+        edges = edges.join(rows.join(sets, rows.columns[1:]).select(sid, f"{side}_ordinal"), sid)
     return edges.select("source_ordinal", "target_ordinal", "score")
 
 
