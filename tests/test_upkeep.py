@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from twinrows.operators import exact
+from twinrows.operators import classify, exact
 from twinrows.operators.classify import SIMILAR, SimilarityClassification
 from twinrows.operators.similarity import IDENT
 from twinrows.plans.report import Reconciliation, current_run
@@ -67,3 +67,17 @@ def test_report_follows_the_stream(spark, workdir):
             first, second = (spark.read.parquet(f"{run}/{section}") for run in runs)
             assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
     assert kept.where(F.col("section") == "mismatched").first().n_rows == 2
+
+
+def test_report_writes_unmatched_rows_once(spark, monkeypatch):
+    """Every batch of a stream writes a report, so each table written for it counts many times."""
+    source = spark.createDataFrame([("a", "b", "c", "1"), ("d", "e", "f", "2"), ("m", "m", "m", "m")], SCHEMA)
+    target = spark.createDataFrame([("a", "b", "c", "3"), ("m", "m", "m", "m"), ("m", "m", "m", "m")], SCHEMA)
+    comparison, written, write = exact.ExactComparison(source, target), [], classify.stored
+    monkeypatch.setattr(classify, "stored", lambda df, name: written.append(name) or write(df, name))
+    comparison.settle()
+    kept = comparison.notable.select(exact.SIDE, "a", exact.N_SOURCE, exact.N_TARGET).collect()
+    assert sorted(map(tuple, kept)) == [("source", "a", 1, 0), ("source", "d", 1, 0), ("target", "a", 0, 1), ("target", "m", 1, 2), ("target", "m", 1, 2)]
+    found = SimilarityClassification(comparison, cache=False)
+    assert [tuple(r) for r in found.only_in(exact.SOURCE).collect()] == [("d", "e", "f", "2")]
+    assert "unmatched-rows" not in written
